@@ -119,3 +119,30 @@ def mean_taxi_out_by_runway(movements: DataFrame) -> DataFrame:
     """Departure count and mean taxi-out seconds per runway (NULL runway kept)."""
     return (movements.filter((F.col("type") == "dep") & F.col("t_taxi").isNotNull())
             .groupBy("rwy").agg(F.count("*").alias("n"), F.avg("t_taxi").alias("mean_t_taxi")))
+
+
+def widen_dwell(departures: DataFrame, keys: list[str]) -> DataFrame:
+    """One column per dwell key (for example each ``<queue>_queue``), 0 when
+    the key or the whole map is absent."""
+    return departures.select("flt_sep_id", "horizon", *[
+        F.coalesce(F.try_element_at("t_spent", F.lit(k)), F.lit(0)).cast("long").alias(k) for k in keys])
+
+
+def own_queue_time(departures: DataFrame) -> DataFrame:
+    """Seconds in the queue of the runway the flight took off from."""
+    key = F.concat(F.col("trwy"), F.lit("_queue"))
+    own = F.coalesce(F.try_element_at("t_spent", key), F.lit(0)).cast("long")
+    return departures.select("flt_sep_id", "horizon", "trwy", "t_taxi", own.alias("own_queue_s"))
+
+
+def queue_profile(own: DataFrame, by: str = "month", year: int | None = None,
+                  tz: str = "Europe/Amsterdam") -> DataFrame:
+    """Mean own-queue time of horizon-0 departures per local month or day of
+    year of the taxi end."""
+    local = F.from_utc_timestamp(F.col("t_taxi_end"), tz)
+    period = F.month(local) if by == "month" else F.dayofyear(local)
+    d = own.filter(F.col("horizon") == 0)
+    if year is not None:
+        d = d.filter(F.year(local) == year)
+    return d.groupBy(period.alias("period")).agg(F.count("*").alias("n"),
+                                                 F.avg("own_queue_s").alias("mean_queue_s"))

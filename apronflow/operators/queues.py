@@ -17,11 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from apronflow.functions.shipping import ship_by_value
+
 QUEUE_SPEED = 15          # ground speed limit for queueing, 0.25 m/s units
 QUEUE_RADIUS = 150.0      # metres
 BUCKET_SECONDS = 60
 THRESHOLD_PATTERN = r"^(.+)_threshold(_.*)?$"
 
+ship_by_value(__name__)
+
 
 def queue_seeds(locs: Column) -> Column:
     """Queues named by threshold zones among ``locs``: '<q>_threshold' or

@@ -1 +1,229 @@
-ORACLES = {}
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
+
+These are deliberately naive formulations, independent of the Spark plans:
+plain window functions over whole callsigns, a recursive ``UNION`` for the
+queue closure, a point-in-polygon test by joining every point with every
+polygon edge.  They run over views named after the raw tables and serve as
+test oracles at small scale.
+"""
+
+from __future__ import annotations
+
+# Deduplicated positions: first arrival per (t, f_id).
+POSITIONS = """
+positions_dedup AS (
+  SELECT t, trk, ssr, x, y, fl, gs, heading, f_id, mode_s FROM (
+    SELECT *, row_number() OVER (PARTITION BY t, f_id ORDER BY src_file, line_no) AS rn FROM positions)
+  WHERE rn = 1)"""
+
+# Zone rings from the catalogue documents and the drawn red zones.
+ZONES = """
+zone_kv AS (
+  SELECT doc_name, unnest(map_keys(m)) AS name, unnest(map_values(m)) AS v
+  FROM (SELECT doc_name, CAST(body::JSON AS MAP(VARCHAR, JSON)) AS m FROM zone_docs)),
+zone_catalogue AS (
+  SELECT doc_name, name, ring_no, ring FROM (
+    SELECT doc_name, name, 0 AS ring_no, TRY_CAST(v AS DOUBLE[][]) AS ring FROM zone_kv
+    WHERE json_type(v -> 0 -> 0) <> 'ARRAY'
+    UNION ALL
+    SELECT doc_name, name, (generate_subscripts(rings, 1) - 1) AS ring_no, unnest(rings) AS ring
+    FROM (SELECT doc_name, name, TRY_CAST(v AS DOUBLE[][][]) AS rings FROM zone_kv
+          WHERE json_type(v -> 0 -> 0) = 'ARRAY'))
+  WHERE ring IS NOT NULL AND len(ring) > 0),
+entities AS (SELECT DISTINCT ON (layer, ordinal) * FROM drawing_entities ORDER BY layer, ordinal),
+red_zones AS (
+  SELECT printf('red_zone_%02d', row_number() OVER (ORDER BY ordinal) - 1) AS name,
+         list_transform(points, lambda p: [round_even(p.x, 3), round_even(p.y, 3)]) AS ring
+  FROM entities WHERE layer = 'STAND_AREAS' AND points IS NOT NULL AND len(points) >= 3),
+all_rings AS (
+  SELECT row_number() OVER () AS ring_id, name, ring FROM (
+    SELECT name, ring FROM zone_catalogue UNION ALL SELECT name, ring FROM red_zones)),
+ring_edges AS (
+  SELECT ring_id, name, ring[i][1] AS x1, ring[i][2] AS y1,
+         ring[(i % len(ring)) + 1][1] AS x2, ring[(i % len(ring)) + 1][2] AS y2
+  FROM (SELECT ring_id, name, ring, unnest(generate_series(1, len(ring))) AS i FROM all_rings))"""
+
+# Every deduplicated position with the sorted set of zones containing it.
+TAGGED = """
+point_ring AS (
+  SELECT p.t, p.f_id, e.ring_id, e.name,
+         bool_or(((x2 - x1) * (p.y - y1) - (y2 - y1) * (p.x - x1)) = 0
+                 AND p.x BETWEEN least(x1, x2) AND greatest(x1, x2)
+                 AND p.y BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge,
+         sum(CASE WHEN (y1 > p.y) <> (y2 > p.y)
+                   AND p.x < x1 + (p.y - y1) * (x2 - x1) / (y2 - y1) THEN 1 ELSE 0 END) AS n_cross
+  FROM positions_dedup p CROSS JOIN ring_edges e
+  GROUP BY p.t, p.f_id, e.ring_id, e.name),
+inside AS (SELECT t, f_id, name FROM point_ring WHERE on_edge OR n_cross % 2 = 1),
+tagged AS (
+  SELECT p.t, p.f_id, p.x, p.y, p.gs,
+         list_sort(list_distinct(
+           coalesce((SELECT list(i.name) FROM inside i WHERE i.t = p.t AND i.f_id = p.f_id), [])
+           || CASE WHEN p.gs >= 205 THEN ['air'] ELSE [] END)) AS locs
+  FROM positions_dedup p)"""
+
+# Queue closure: slow points linked within 150 m at the same second.
+QUEUES = """
+slow AS (
+  SELECT t, f_id, x, y, locs,
+         list_sort(list_distinct(list_transform(
+           list_filter(locs, lambda l: regexp_matches(l, '^(.+)_threshold(_.*)?$')),
+           lambda l: regexp_extract(l, '^(.+)_threshold(_.*)?$', 1)))) AS seeds
+  FROM tagged WHERE gs <= 15),
+links AS (
+  SELECT a.t, a.f_id AS src, b.f_id AS dst FROM slow a JOIN slow b
+  ON a.t = b.t AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 22500),
+reach(t, src, dst) AS (
+  SELECT t, src, dst FROM links
+  UNION
+  SELECT r.t, r.src, l.dst FROM reach r JOIN links l ON r.t = l.t AND r.dst = l.src),
+queues AS (
+  SELECT r.t, r.src AS f_id,
+         list_sort(list_distinct(flatten(list(s.seeds)))) AS queue,
+         count(*) AS component_size
+  FROM reach r JOIN slow s ON s.t = r.t AND s.f_id = r.dst
+  GROUP BY r.t, r.src)"""
+
+# Tracks, state changes and runs.
+RUNS = """
+with_queue AS (
+  SELECT g.t, g.f_id, g.x, g.y, g.gs, g.locs, coalesce(q.queue, []) AS queue
+  FROM tagged g LEFT JOIN queues q ON q.t = g.t AND q.f_id = g.f_id),
+gaps AS (
+  SELECT *, epoch(t)::BIGINT - epoch(lag(t) OVER (PARTITION BY f_id ORDER BY t))::BIGINT AS gap
+  FROM with_queue),
+tracks AS (
+  SELECT *, max(CASE WHEN gap IS NULL OR gap >= 1800 THEN epoch(t)::BIGINT END)
+              OVER (PARTITION BY f_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS track_start
+  FROM gaps),
+contacts AS (
+  SELECT *, f_id || '_' || track_start::VARCHAR AS f_id_sep,
+         CASE WHEN gap IS NULL OR gap >= 1800 THEN 0 ELSE gap - 1 END AS s_last_contact,
+         lag(locs) OVER (PARTITION BY f_id, track_start ORDER BY t) AS prev_locs,
+         lag(queue) OVER (PARTITION BY f_id, track_start ORDER BY t) AS prev_queue,
+         lag(t) OVER (PARTITION BY f_id, track_start ORDER BY t) AS prev_t
+  FROM tracks),
+flagged AS (
+  SELECT *, max(CASE WHEN prev_t IS NULL OR locs IS DISTINCT FROM prev_locs
+                          OR queue IS DISTINCT FROM prev_queue THEN t END)
+              OVER (PARTITION BY f_id_sep ORDER BY t ROWS UNBOUNDED PRECEDING) AS run_t
+  FROM contacts),
+state_runs AS (
+  SELECT f.t, f.f_id, f.f_id_sep, f.locs, f.queue, f.x, f.y, f.gs, f.s_last_contact,
+         sum(f.s_last_contact) OVER (PARTITION BY f.f_id_sep, f.run_t) AS s_missed
+  FROM flagged f QUALIFY f.t = f.run_t)"""
+
+# Edge events and movement classification.
+MOVEMENTS = """
+run_flags AS (
+  SELECT *, len(list_filter(locs, lambda l: contains(l, 'rwy'))) > 0 AS r,
+         len(list_filter(locs, lambda l: contains(l, 'red_zone'))) > 0 AS z,
+         len(list_filter(locs, lambda l: contains(l, 'air'))) > 0 AS a
+  FROM state_runs),
+run_prev AS (
+  SELECT *, lag(r) OVER w AS pr, lag(z) OVER w AS pz, lag(a) OVER w AS pa, lag(locs) OVER w AS plocs,
+         lead(t) OVER w AS next_t
+  FROM run_flags WINDOW w AS (PARTITION BY f_id_sep ORDER BY t)),
+run_events AS (
+  SELECT *, pr IS NOT NULL AND pr AND NOT r AND NOT a AS runway_out,
+         pr IS NOT NULL AND NOT pz AND z AS red_zone_in,
+         pr IS NOT NULL AND (NOT pr OR pa) AND r AND NOT a AS runway_in,
+         pr IS NOT NULL AND pz AND NOT z AS red_zone_out,
+         substr(list_filter(list_sort(locs), lambda l: starts_with(l, 'rwy_'))[1], 5) AS rwy_here,
+         substr(list_filter(list_sort(plocs), lambda l: starts_with(l, 'rwy_'))[1], 5) AS rwy_prev,
+         substr(list_filter(list_sort(locs), lambda l: starts_with(l, 'red_zone_'))[1], 10) AS rz_here,
+         substr(list_filter(list_sort(plocs), lambda l: starts_with(l, 'red_zone_'))[1], 10) AS rz_prev
+  FROM run_prev),
+track_events AS (
+  SELECT f_id_sep,
+         min(CASE WHEN runway_out THEN t END) AS t_rwy_out,
+         min(CASE WHEN red_zone_in THEN t END) AS t_rz_in,
+         max(CASE WHEN runway_in THEN t END) AS t_rwy_in,
+         max(CASE WHEN red_zone_out THEN t END) AS t_rz_out
+  FROM run_events GROUP BY f_id_sep),
+typed AS (
+  SELECT *, CASE WHEN t_rwy_out < t_rz_in AND t_rz_out < t_rwy_in THEN 'double'
+                 WHEN t_rwy_out < t_rz_in THEN 'arr'
+                 WHEN t_rz_out < t_rwy_in THEN 'dep' END AS type
+  FROM track_events),
+movement_classes AS (
+  SELECT y.f_id_sep, y.type,
+         CASE WHEN y.type = 'arr' THEN y.t_rwy_out WHEN y.type = 'dep' THEN y.t_rz_out END AS t_taxi_start,
+         CASE WHEN y.type = 'arr' THEN y.t_rz_in WHEN y.type = 'dep' THEN y.t_rwy_in END AS t_taxi_end,
+         CASE WHEN y.type = 'arr' THEN er.rwy_prev WHEN y.type = 'dep' THEN er.rwy_here END AS rwy,
+         CASE WHEN y.type = 'arr' THEN ez.rz_here WHEN y.type = 'dep' THEN ez.rz_prev END AS red_zone,
+         CASE WHEN y.type IN ('arr', 'dep') THEN er.s_missed END AS s_missed_rwy,
+         CASE WHEN y.type IN ('arr', 'dep') THEN ez.s_missed END AS s_missed_red_zone
+  FROM typed y
+  LEFT JOIN run_events er ON er.f_id_sep = y.f_id_sep
+       AND er.t = CASE WHEN y.type = 'arr' THEN y.t_rwy_out WHEN y.type = 'dep' THEN y.t_rwy_in END
+  LEFT JOIN run_events ez ON ez.f_id_sep = y.f_id_sep
+       AND ez.t = CASE WHEN y.type = 'arr' THEN y.t_rz_in WHEN y.type = 'dep' THEN y.t_rz_out END),
+movements AS (
+  SELECT f_id_sep, type, t_taxi_start, t_taxi_end,
+         (epoch(t_taxi_end) - epoch(t_taxi_start))::INTEGER AS t_taxi, rwy, red_zone,
+         s_missed_rwy, s_missed_red_zone
+  FROM movement_classes),
+dwell_keys AS (
+  SELECT f_id_sep, unnest(list_distinct(locs || list_transform(queue, lambda q: q || '_queue'))) AS key,
+         epoch(next_t)::BIGINT - epoch(t)::BIGINT AS dur
+  FROM run_prev WHERE next_t IS NOT NULL),
+dwell AS (
+  SELECT f_id_sep, key, sum(dur) AS secs FROM dwell_keys GROUP BY f_id_sep, key)"""
+
+
+def _with(*blocks: str) -> str:
+    return "WITH RECURSIVE " + ",".join(b.strip("\n") for b in blocks)
+
+
+SURFACE = (POSITIONS, ZONES, TAGGED, QUEUES, RUNS, MOVEMENTS)
+
+INGEST_POSITIONS_SQL = _with(POSITIONS) + "\nSELECT * FROM positions_dedup"
+ZONE_CATALOGUE_SQL = _with(ZONES) + """
+SELECT doc_name, name, ring_no::INTEGER AS ring_no,
+       list_transform(ring, lambda p: {'x': p[1], 'y': p[2]}) AS ring FROM zone_catalogue"""
+RED_ZONES_SQL = _with(ZONES) + """
+SELECT name, list_transform(ring, lambda p: {'x': p[1], 'y': p[2]}) AS ring FROM red_zones"""
+POLYLINE_SEGMENTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (layer, ordinal) * FROM drawing_entities ORDER BY layer, ordinal)
+SELECT layer, ordinal, (i - 1)::INTEGER AS seg_no, points[i].x AS x1, points[i].y AS y1,
+       points[i + 1].x AS x2, points[i + 1].y AS y2
+FROM (SELECT layer, ordinal, points, unnest(generate_series(1, len(points) - 1)) AS i
+      FROM e WHERE points IS NOT NULL AND len(points) >= 2)"""
+AIRCRAFT_TYPES_SQL = """
+SELECT designator, manufacturer, model, description, engine_type, engine_count, wtc, landplane FROM (
+  SELECT *, row_number() OVER (PARTITION BY designator ORDER BY load_order DESC) AS rn,
+         coalesce(bool_or(description = 'LandPlane') OVER (PARTITION BY designator), false) AS landplane
+  FROM aircraft_types WHERE designator IS NOT NULL)
+WHERE rn = 1"""
+TAGGED_POSITIONS_SQL = _with(POSITIONS, ZONES, TAGGED) + "\nSELECT t, f_id, x, y, gs, locs FROM tagged"
+RUNWAY_QUEUES_SQL = _with(POSITIONS, ZONES, TAGGED, QUEUES) + """
+SELECT s.t, s.f_id, coalesce(q.queue, []) AS queue, coalesce(q.component_size, 1) AS component_size
+FROM slow s LEFT JOIN queues q ON q.t = s.t AND q.f_id = s.f_id"""
+STATE_RUNS_SQL = _with(POSITIONS, ZONES, TAGGED, QUEUES, RUNS) + "\nSELECT * FROM state_runs"
+MOVEMENT_CLASSES_SQL = _with(*SURFACE) + "\nSELECT * FROM movements"
+DWELL_TIMES_SQL = _with(*SURFACE) + """
+SELECT f_id_sep, map_from_entries(list({'key': key, 'value': secs} ORDER BY key)) AS t_spent
+FROM dwell GROUP BY f_id_sep"""
+MEAN_TAXI_OUT_SQL = _with(*SURFACE) + """
+SELECT rwy, count(*) AS n, avg(t_taxi) AS mean_t_taxi
+FROM movements WHERE type = 'dep' AND t_taxi IS NOT NULL GROUP BY rwy"""
+MOVEMENT_CENSUS_SQL = _with(*SURFACE) + """
+SELECT type, count(DISTINCT f_id_sep) AS n_tracks,
+       count(DISTINCT regexp_extract(f_id_sep, '^(.*)_(-?[0-9]+)$', 1)) AS n_callsigns
+FROM movements GROUP BY type"""
+
+ORACLES: dict[str, str] = {
+    "ingest_positions": INGEST_POSITIONS_SQL,
+    "load_zone_catalogue": ZONE_CATALOGUE_SQL,
+    "polylines_to_zones": RED_ZONES_SQL,
+    "polyline_segments": POLYLINE_SEGMENTS_SQL,
+    "load_aircraft_types": AIRCRAFT_TYPES_SQL,
+    "tag_zones": TAGGED_POSITIONS_SQL,
+    "runway_queues": RUNWAY_QUEUES_SQL,
+    "build_state_runs": STATE_RUNS_SQL,
+    "classify_movements": MOVEMENT_CLASSES_SQL,
+    "zone_dwell_times": DWELL_TIMES_SQL,
+    "mean_taxi_out_by_runway": MEAN_TAXI_OUT_SQL,
+    "movement_census": MOVEMENT_CENSUS_SQL,
+}

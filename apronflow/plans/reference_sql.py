@@ -172,11 +172,314 @@ dwell AS (
   SELECT f_id_sep, key, sum(dur) AS secs FROM dwell_keys GROUP BY f_id_sep, key)"""
 
 
+
+def _typed_log_block() -> str:
+    """The typed change log: 51 ';'-separated fields, 33 kept."""
+    from apronflow.sources.flight_log import FIELDS, LOG_COLUMNS, LONG_FIELDS, TIME_FIELDS
+
+    def expr(name: str) -> str:
+        p = f"p[{FIELDS.index(name) + 1}]"
+        if name in TIME_FIELDS:
+            return (f"CASE WHEN regexp_full_match({p}, '-?[0-9]{{1,18}}') AND {p}::BIGINT >= 31536000 "
+                    f"THEN to_timestamp({p}::BIGINT) END AS {name}")
+        if name in LONG_FIELDS:
+            return f"CASE WHEN regexp_full_match({p}, '-?[0-9]{{1,18}}') THEN {p}::BIGINT END AS {name}"
+        return f"NULLIF({p}, '') AS {name}"
+    cols = ",\n    ".join(expr(c) for c in LOG_COLUMNS[2:])
+    return f"""
+typed_log AS (
+  SELECT src_file, line_no,
+    {cols}
+  FROM (SELECT src_file, line_no, string_split(replace(line, ' ', ''), ';') AS p FROM flight_log
+        WHERE length(line) - length(replace(line, ';', '')) >= 50))"""
+
+
+TYPED_LOG = _typed_log_block()
+
+# Aircraft types: last loaded row per designator plus the land-plane flag.
+TYPES = """
+type_lookup AS (
+  SELECT designator, manufacturer, model, description, engine_type, engine_count, wtc, landplane FROM (
+    SELECT *, row_number() OVER (PARTITION BY designator ORDER BY load_order DESC) AS rn,
+           coalesce(bool_or(description = 'LandPlane') OVER (PARTITION BY designator), false) AS landplane
+    FROM aircraft_types WHERE designator IS NOT NULL)
+  WHERE rn = 1)"""
+
+# Debounced, flagged change log.
+CLEAN_LOG = r"""
+debounced AS (
+  SELECT * EXCLUDE (nt) FROM (
+    SELECT *, lead(t) OVER (PARTITION BY sfplid, acid ORDER BY t, src_file, line_no) AS nt
+    FROM typed_log WHERE t IS NOT NULL)
+  WHERE nt IS NULL OR epoch(nt) - epoch(t) > 2),
+clean_log AS (
+  SELECT d.*, coalesce(tl.landplane, false) AS landplane,
+         coalesce(d.acid = d.reg, false) OR coalesce('N' || d.acid = d.reg, false)
+           OR coalesce(regexp_matches(d.depGnr, 'A[1-2]\d|GD|GL|HG'), false)
+           OR coalesce(regexp_matches(d.arrGnr, 'A[1-2]\d|GD|GL|HG'), false) AS civ_reg_gnr,
+         (CASE WHEN d.adep IS NULL OR d.dest IS NULL THEN NULL
+               WHEN d.adep = 'QHUB' AND d.dest = 'QHUB' THEN 3 WHEN d.adep = 'QHUB' THEN 0
+               WHEN d.dest = 'QHUB' THEN 1 ELSE 2 END)::INTEGER AS dep_arr,
+         NOT (coalesce(d.adep = 'QHUB', false) <> coalesce(d.dest = 'QHUB', false)) AS local,
+         coalesce(d.tobt, d.eobt, d.sobt) AS obt_predict, coalesce(d.slot, d.eta) AS at_predict
+  FROM debounced d LEFT JOIN type_lookup tl ON tl.designator = d.actype)"""
+
+# Flights and their versions with validity ranges.
+VERSIONS = """
+plan_rows AS (
+  SELECT *, lag(t) OVER (PARTITION BY sfplid, acid ORDER BY t, src_file, line_no) AS pt FROM clean_log),
+plan_starts AS (
+  SELECT sfplid, acid, t AS st FROM plan_rows WHERE pt IS NULL OR epoch(t) - epoch(pt) >= 28800),
+flown_events AS (
+  SELECT sfplid, acid, atd AS ev, max(t) AS last_t FROM clean_log
+  WHERE adep = 'QHUB' AND atd IS NOT NULL GROUP BY sfplid, acid, atd
+  UNION
+  SELECT sfplid, acid, ata AS ev, max(t) AS last_t FROM clean_log
+  WHERE dest = 'QHUB' AND ata IS NOT NULL GROUP BY sfplid, acid, ata),
+flown AS (
+  SELECT f.sfplid, f.acid, f.last_t,
+         (SELECT max(s.st) FROM plan_starts s WHERE s.sfplid IS NOT DISTINCT FROM f.sfplid
+            AND s.acid IS NOT DISTINCT FROM f.acid AND s.st <= f.last_t) AS first_t,
+         coalesce(f.sfplid::VARCHAR, '') || '_' || coalesce(f.acid, '') || '_' || epoch(f.ev)::BIGINT::VARCHAR
+           AS flt_sep_id
+  FROM flown_events f),
+flown_rows AS (
+  SELECT c.*, true AS flown, f.flt_sep_id, f.first_t AS flt_sep_first, f.last_t AS flt_sep_last
+  FROM clean_log c JOIN flown f ON c.sfplid IS NOT DISTINCT FROM f.sfplid AND c.acid IS NOT DISTINCT FROM f.acid
+   AND c.t BETWEEN f.first_t AND f.last_t),
+leftover AS (
+  SELECT c.* FROM clean_log c WHERE NOT EXISTS (
+    SELECT 1 FROM flown f WHERE c.sfplid IS NOT DISTINCT FROM f.sfplid AND c.acid IS NOT DISTINCT FROM f.acid
+      AND c.t BETWEEN f.first_t AND f.last_t)),
+leftover_sessions AS (
+  SELECT *, max(CASE WHEN pt2 IS NULL OR epoch(t) - epoch(pt2) >= 28800 THEN t END)
+              OVER (PARTITION BY sfplid, acid ORDER BY t, src_file, line_no ROWS UNBOUNDED PRECEDING) AS sess_id
+  FROM (SELECT *, lag(t) OVER (PARTITION BY sfplid, acid ORDER BY t, src_file, line_no) AS pt2 FROM leftover)),
+cancelled AS (
+  SELECT * EXCLUDE (pt2, sess_id), false AS flown,
+         coalesce(sfplid::VARCHAR, '') || '_' || coalesce(acid, '') || '_'
+           || epoch(max(t) OVER (PARTITION BY sfplid, acid, sess_id))::BIGINT::VARCHAR || '_DNF' AS flt_sep_id,
+         min(t) OVER (PARTITION BY sfplid, acid, sess_id) AS flt_sep_first,
+         max(t) OVER (PARTITION BY sfplid, acid, sess_id) AS flt_sep_last
+  FROM leftover_sessions),
+versions_raw AS (
+  SELECT DISTINCT * FROM (SELECT * FROM flown_rows UNION ALL BY NAME SELECT * FROM cancelled)),
+versions AS (
+  SELECT *, t AS valid_from,
+         coalesce(lead(t) OVER (PARTITION BY flt_sep_id ORDER BY t, src_file, line_no), t) AS valid_to
+  FROM versions_raw),
+eligible AS (
+  SELECT * FROM versions WHERE flown AND landplane AND NOT local AND NOT civ_reg_gnr AND dep_arr = 0),
+anchors AS (
+  SELECT flt_sep_id, max(acid) AS acid, max(asrt) AS t0_predict, max(flt_sep_first) AS flt_sep_first,
+         max(flt_sep_last) AS flt_sep_last, max(CASE WHEN t = flt_sep_last THEN trwy END) AS final_trwy
+  FROM eligible GROUP BY flt_sep_id)"""
+
+_VARIABLES = ("1005 t_hour, 1006 f_type, 2001 rvr5000_1000, 2003 rvr1500_300, 2004 rvr550_200, 2005 rvr350, "
+              "2011 rvrcat, 3001 wind_dir, 3002 wind_dir_std, 3011 wind_spd, 3012 wind_spd_std, "
+              "3021 wind_stoten, 4001 temp, 4011 dew, 5001 snow, 5002 snow_heavy, 5011 rain_cool, 5021 cb, "
+              "5031 lightning, 6001 rvr5000_2000")
+_VARS = [(int(c), n) for c, n in (v.split() for v in _VARIABLES.split(", "))]
+
+
+def _forecast_block() -> str:
+    codes = ", ".join(str(c) for c, _ in _VARS)
+    wide = ",\n         ".join(f"max(CASE WHEN \"row\" = {c} THEN NULLIF(value, '') END) AS {n}" for c, n in _VARS)
+    typed = ",\n         ".join(
+        n if n in ("f_type", "rvrcat") else
+        f"CASE WHEN regexp_full_match({n}, '-?[0-9]{{1,18}}') THEN {n}::BIGINT END AS {n}"
+        for _, n in _VARS)
+    return f"""
+fc_meta AS (
+  SELECT id,
+    coalesce(try_strptime(t_start_short, '%d/%m/%Y %H:%M:%S'), try_strptime(t_start_short, '%d/%m/%Y')) AS t_start_short,
+    coalesce(try_strptime(t_publ_short, '%d/%m/%Y %H:%M:%S'), try_strptime(t_publ_short, '%d/%m/%Y')) AS t_publ_short,
+    coalesce(try_strptime(t_publ_long, '%d/%m/%Y %H:%M:%S'), try_strptime(t_publ_long, '%d/%m/%Y')) AS t_publ_long
+  FROM weather_meta WHERE id >= 37882),
+fc_values AS (
+  SELECT DISTINCT id, "row", data FROM weather_values WHERE data IS NOT NULL AND "row" IN ({codes})),
+fc_rejected AS (
+  SELECT m.id,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM fc_values v WHERE v.id = m.id) THEN 'no data'
+         WHEN NOT EXISTS (SELECT 1 FROM fc_values v WHERE v.id = m.id AND v."row" = 1005) THEN 'no time row'
+         WHEN NOT EXISTS (SELECT 1 FROM fc_values v WHERE v.id = m.id AND v."row" = 1006) THEN 'no type row'
+    END AS reason
+  FROM fc_meta m),
+fc_cells AS (
+  SELECT id, "row", unnest(string_split(data, ' ')) AS value,
+         generate_subscripts(string_split(data, ' '), 1) - 1 AS pos
+  FROM fc_values),
+fc_wide AS (
+  SELECT id, pos,
+         {wide}
+  FROM fc_cells GROUP BY id, pos),
+fc_typed AS (
+  SELECT id, pos,
+         {typed}
+  FROM fc_wide),
+fc_steps AS (
+  SELECT s.*, m.t_start_short, m.t_publ_short, m.t_publ_long,
+         s.t_hour - coalesce(lag(s.t_hour) OVER (PARTITION BY s.id ORDER BY s.pos), hour(m.t_start_short)) AS off0
+  FROM fc_typed s JOIN fc_meta m ON m.id = s.id JOIN fc_rejected r ON r.id = s.id
+  WHERE r.reason IS NULL AND s.t_hour IS NOT NULL),
+fc_timed AS (
+  SELECT *, t_start_short + to_hours((sum(CASE WHEN off0 < 0 THEN off0 + 24 ELSE off0 END)
+              OVER (PARTITION BY id ORDER BY pos ROWS UNBOUNDED PRECEDING))::BIGINT) AS t
+  FROM fc_steps),
+forecasts AS (
+  SELECT id AS forecast_id, t,
+         CASE f_type WHEN 'k' THEN t_publ_short WHEN 'l' THEN t_publ_long END AS t_publish,
+         coalesce(make_timestamp((epoch_us(lag(t) OVER w) + epoch_us(t)) // 2),
+                  t - to_minutes(CASE f_type WHEN 'k' THEN 30 WHEN 'l' THEN 90 ELSE 0 END)) AS valid_from,
+         coalesce(make_timestamp((epoch_us(lead(t) OVER w) + epoch_us(t)) // 2),
+                  t + to_minutes(CASE f_type WHEN 'k' THEN 30 WHEN 'l' THEN 90 ELSE 0 END)) AS valid_to,
+         f_type, rvr5000_1000, rvr1500_300, rvr550_200, rvr350, rvrcat, wind_dir, wind_dir_std, wind_spd,
+         wind_spd_std, CASE WHEN wind_stoten = -99 THEN wind_spd ELSE wind_stoten END AS wind_stoten,
+         temp, dew, snow, snow_heavy, rain_cool, cb, lightning, rvr5000_2000
+  FROM fc_timed WINDOW w AS (PARTITION BY id ORDER BY pos)
+  QUALIFY t >= TIMESTAMP '2005-01-01'
+      AND (CASE f_type WHEN 'k' THEN t_publ_short WHEN 'l' THEN t_publ_long END) >= TIMESTAMP '2005-01-01')"""
+
+
+FORECASTS = _forecast_block()
+
+RUNWAY_PLANS = r"""
+rp_repaired AS (
+  SELECT *, CASE WHEN p2 = '0000-UFN' THEN '0000-2359'
+                 WHEN regexp_full_match(p2, '[0-2]\d00-UFN')
+                   THEN substr(p2, 1, 2) || '00-' || lpad((substr(p2, 1, 2)::INT - 1)::VARCHAR, 2, '0') || '59'
+                 WHEN regexp_full_match(p2, '[0-2]\d[0-5]\d-UFN')
+                   THEN substr(p2, 1, 4) || '-' || lpad((substr(p2, 1, 4)::INT - 1)::VARCHAR, 4, '0')
+                 ELSE p2 END AS p3
+  FROM (SELECT *, regexp_replace(regexp_replace(regexp_replace(regexp_replace(period, '--', '-', 'g'),
+                    '=', '-', 'g'), '^[ -]+|[ -]+$', '', 'g'), '([0-2]\d[0-5]\d)([0-2]\d[0-5]\d)', '\1-\2', 'g') AS p2
+        FROM runway_forms)),
+rp_good AS (
+  SELECT *, (substr(p3, 6, 2)::INT * 60 + substr(p3, 8, 2)::INT) - (substr(p3, 1, 2)::INT * 60 + substr(p3, 3, 2)::INT) AS d0
+  FROM rp_repaired WHERE regexp_full_match(p3, '[0-2]\d[0-5]\d-[0-2]\d[0-5]\d')),
+rp_cells AS (
+  SELECT form_timestamp AS t_publish, start AS valid_from,
+         start + to_minutes(CASE WHEN d0 < 0 THEN d0 + 1440 ELSE d0 END) AS valid_to, wfs_id, form_id, mas_datetime,
+         coalesce(plr1, '-') AS plr1, coalesce(plr2, '-') AS plr2, coalesce(ptr1, '-') AS ptr1, coalesce(ptr2, '-') AS ptr2,
+         coalesce(alr1, '-') AS alr1, coalesce(alr2, '-') AS alr2, coalesce(atr1, '-') AS atr1, coalesce(atr2, '-') AS atr2
+  FROM rp_good),
+rp_ranked AS (
+  SELECT *, (plr1 = '-')::INT + (plr2 = '-')::INT + (ptr1 = '-')::INT + (ptr2 = '-')::INT + (alr1 = '-')::INT
+            + (alr2 = '-')::INT + (atr1 = '-')::INT + (atr2 = '-')::INT AS n_blank FROM rp_cells),
+rp_first AS (
+  SELECT * FROM rp_ranked QUALIFY row_number() OVER (PARTITION BY t_publish, valid_from
+    ORDER BY wfs_id, n_blank, mas_datetime NULLS LAST, form_id) = 1),
+runway_plans AS (
+  SELECT t_publish, valid_from, valid_to, wfs_id, form_id, plr1, plr2, ptr1, ptr2, alr1, alr2, atr1, atr2
+  FROM rp_first QUALIFY row_number() OVER (PARTITION BY t_publish, valid_to
+    ORDER BY wfs_id, n_blank, mas_datetime NULLS LAST, form_id) = 1)"""
+
+_WEATHER = ("rvr5000_1000, rvr1500_300, rvr550_200, rvr350, rvrcat, wind_dir, wind_dir_std, wind_spd, "
+            "wind_spd_std, wind_stoten, temp, dew, snow, snow_heavy, rain_cool, cb, lightning, rvr5000_2000")
+_RUNWAYS = "plr1, plr2, ptr1, ptr2, alr1, alr2, atr1, atr2"
+
+DEPARTURES = f"""
+dep_tracks AS (
+  SELECT *, regexp_extract(f_id_sep, '^(.*)_(-?[0-9]+)$', 1) AS callsign,
+         to_timestamp(regexp_extract(f_id_sep, '^(.*)_(-?[0-9]+)$', 2)::BIGINT) AS track_start
+  FROM movements WHERE type = 'dep' AND t_taxi IS NOT NULL),
+matched AS (
+  SELECT a.flt_sep_id, m.f_id_sep, a.t0_predict, a.final_trwy, m.rwy, m.red_zone, m.t_taxi, m.t_taxi_start,
+         m.t_taxi_end, m.s_missed_rwy, m.s_missed_red_zone
+  FROM anchors a JOIN dep_tracks m ON m.callsign = a.acid AND m.track_start >= a.flt_sep_first
+       AND m.track_start < a.flt_sep_last AND list_contains(string_split(m.rwy, '/'), a.final_trwy)
+  WHERE a.t0_predict IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.flt_sep_id ORDER BY m.track_start DESC, m.f_id_sep) = 1),
+probes AS (
+  SELECT * FROM (
+    SELECT m.flt_sep_id, h.horizon, m.t0_predict - to_minutes(h.horizon) AS t_predict, v.trwy, v.actype,
+           v.obt_predict, v.depGnr AS depgnr, v.sid, v.center_crossing
+    FROM matched m CROSS JOIN (VALUES (0), (30), (120), (180)) AS h(horizon)
+    JOIN eligible v ON v.flt_sep_id = m.flt_sep_id AND v.valid_from <= m.t0_predict - to_minutes(h.horizon)
+         AND m.t0_predict - to_minutes(h.horizon) < v.valid_to
+    QUALIFY row_number() OVER (PARTITION BY m.flt_sep_id, h.horizon ORDER BY v.valid_from DESC, v.src_file, v.line_no) = 1)
+  WHERE obt_predict IS NOT NULL),
+traffic AS (
+  SELECT p.flt_sep_id, p.horizon,
+         CASE WHEN count(v.t) > 0 THEN count(v.t) FILTER (WHERE v.civ_reg_gnr) END AS n_civil,
+         CASE WHEN count(v.t) > 0 THEN count(v.t) FILTER (WHERE NOT v.civ_reg_gnr AND v.dep_arr = 0) END AS n_dep,
+         CASE WHEN count(v.t) > 0 THEN count(v.t) FILTER (WHERE NOT v.civ_reg_gnr AND v.dep_arr = 1) END AS n_arr
+  FROM probes p LEFT JOIN versions v ON v.valid_from <= p.t_predict AND p.t_predict < v.valid_to
+       AND abs(epoch(CASE WHEN v.dep_arr = 0 THEN v.obt_predict WHEN v.dep_arr = 1 THEN v.at_predict END)
+               - epoch(p.obt_predict)) <= 600
+  GROUP BY p.flt_sep_id, p.horizon),
+weather AS (
+  SELECT p.flt_sep_id, p.horizon, {", ".join("f." + c for c in _WEATHER.split(", "))}
+  FROM probes p LEFT JOIN forecasts f ON f.t_publish <= p.t_predict AND f.valid_from <= p.obt_predict
+       AND p.obt_predict < f.valid_to
+  QUALIFY row_number() OVER (PARTITION BY p.flt_sep_id, p.horizon ORDER BY f.forecast_id DESC NULLS LAST, f.t DESC) = 1),
+runway AS (
+  SELECT p.flt_sep_id, p.horizon, {", ".join("r." + c for c in _RUNWAYS.split(", "))}
+  FROM probes p LEFT JOIN runway_plans r ON r.t_publish <= p.t_predict AND r.valid_from <= p.obt_predict
+       AND p.obt_predict < r.valid_to
+  QUALIFY row_number() OVER (PARTITION BY p.flt_sep_id, p.horizon
+                             ORDER BY r.t_publish DESC NULLS LAST, r.wfs_id DESC, r.form_id DESC) = 1),
+dwell_maps AS (
+  SELECT f_id_sep, map_from_entries(list({{'key': key, 'value': secs}} ORDER BY key)) AS t_spent
+  FROM dwell GROUP BY f_id_sep),
+departures AS (
+  SELECT p.flt_sep_id, p.horizon, p.t_predict, m.t0_predict, m.f_id_sep, m.final_trwy, m.rwy, m.red_zone,
+         m.t_taxi, m.t_taxi_start, m.t_taxi_end, m.s_missed_rwy, m.s_missed_red_zone, dm.t_spent, p.trwy,
+         p.actype, p.obt_predict, p.depgnr, p.sid, p.center_crossing, tr.n_civil, tr.n_dep, tr.n_arr, tl.wtc,
+         {", ".join("w." + c for c in _WEATHER.split(", "))},
+         {", ".join("r." + c for c in _RUNWAYS.split(", "))},
+         dayofyear(timezone('Europe/Amsterdam', p.t_predict))::INTEGER AS local_doy,
+         dayofweek(timezone('Europe/Amsterdam', p.t_predict))::INTEGER AS local_dow,
+         (hour(timezone('Europe/Amsterdam', p.t_predict)) * 60
+          + minute(timezone('Europe/Amsterdam', p.t_predict)))::INTEGER AS local_mod,
+         weekofyear(timezone('Europe/Amsterdam', p.t_predict))::INTEGER AS local_week
+  FROM probes p JOIN matched m ON m.flt_sep_id = p.flt_sep_id
+  LEFT JOIN dwell_maps dm ON dm.f_id_sep = m.f_id_sep
+  LEFT JOIN traffic tr ON tr.flt_sep_id = p.flt_sep_id AND tr.horizon = p.horizon
+  LEFT JOIN weather w ON w.flt_sep_id = p.flt_sep_id AND w.horizon = p.horizon
+  LEFT JOIN runway r ON r.flt_sep_id = p.flt_sep_id AND r.horizon = p.horizon
+  LEFT JOIN type_lookup tl ON tl.designator = p.actype)"""
+
+TRAINING = r"""
+cohort AS (
+  SELECT * REPLACE (CASE WHEN center_crossing <> '-' AND trwy = '36L' THEN center_crossing END AS center_crossing)
+  FROM departures
+  WHERE temp >= 3 AND NULLIF(regexp_extract(depgnr, '[A-Za-z]+', 0), '') <> 'S'
+    AND s_missed_rwy = 0 AND s_missed_red_zone = 0),
+cohort_ext AS (
+  SELECT *, CASE WHEN center_crossing IS NOT NULL THEN trwy || '_' || center_crossing ELSE trwy END AS trwy_ext
+  FROM cohort),
+training AS (
+  SELECT *, CASE WHEN pos <= (n * 7) // 10 THEN 'TRAIN' WHEN pos <= (n * 17) // 20 THEN 'VALIDATE'
+                 ELSE 'TEST' END AS dtype
+  FROM (SELECT *, row_number() OVER (PARTITION BY horizon ORDER BY t_predict, flt_sep_id) AS pos,
+               count(*) OVER (PARTITION BY horizon) AS n FROM cohort_ext))"""
+
+# Baselines fitted at horizon 30 on TRAIN and VALIDATE rows.
+BASELINES = """
+fit30 AS (SELECT * FROM training WHERE horizon = 30 AND dtype IN ('TRAIN', 'VALIDATE')),
+mean_pred AS (
+  SELECT t.flt_sep_id, t.horizon, t.dtype, t.t_taxi AS y, (SELECT avg(t_taxi) FROM fit30) AS y_hat FROM training t),
+lvl1 AS (SELECT depgnr, trwy_ext, wtc, avg(t_taxi) AS m FROM fit30 GROUP BY ALL),
+lvl2 AS (SELECT trwy_ext, wtc, avg(t_taxi) AS m FROM fit30 GROUP BY ALL),
+backoff_pred AS (
+  SELECT t.flt_sep_id, t.horizon, t.dtype, t.t_taxi AS y,
+         coalesce(l1.m, l2.m, (SELECT avg(t_taxi) FROM fit30)) AS y_hat,
+         CASE WHEN l1.m IS NOT NULL THEN 1 WHEN l2.m IS NOT NULL THEN 2
+              WHEN (SELECT count(*) FROM fit30) > 0 THEN 3 END AS level
+  FROM training t
+  LEFT JOIN lvl1 l1 ON l1.depgnr = t.depgnr AND l1.trwy_ext = t.trwy_ext AND l1.wtc = t.wtc
+  LEFT JOIN lvl2 l2 ON l2.trwy_ext = t.trwy_ext AND l2.wtc = t.wtc)"""
+
+FLIGHTS = (TYPED_LOG, TYPES, CLEAN_LOG, VERSIONS)
+
 def _with(*blocks: str) -> str:
     return "WITH RECURSIVE " + ",".join(b.strip("\n") for b in blocks)
 
 
 SURFACE = (POSITIONS, ZONES, TAGGED, QUEUES, RUNS, MOVEMENTS)
+PIPELINE = SURFACE + FLIGHTS + (FORECASTS, RUNWAY_PLANS, DEPARTURES, TRAINING)
+THROUGH_DEPARTURES = PIPELINE[:-1]
 
 INGEST_POSITIONS_SQL = _with(POSITIONS) + "\nSELECT * FROM positions_dedup"
 ZONE_CATALOGUE_SQL = _with(ZONES) + """
@@ -213,6 +516,35 @@ SELECT type, count(DISTINCT f_id_sep) AS n_tracks,
        count(DISTINCT regexp_extract(f_id_sep, '^(.*)_(-?[0-9]+)$', 1)) AS n_callsigns
 FROM movements GROUP BY type"""
 
+FLIGHT_LOG_SQL = _with(TYPED_LOG) + "\nSELECT * FROM typed_log"
+CLEAN_LOG_SQL = _with(TYPED_LOG, TYPES, CLEAN_LOG) + "\nSELECT * FROM clean_log"
+FLIGHT_VERSIONS_SQL = _with(*FLIGHTS) + "\nSELECT * FROM versions"
+ANCHORS_SQL = _with(*FLIGHTS) + "\nSELECT * FROM anchors"
+FORECASTS_SQL = _with(FORECASTS) + "\nSELECT * FROM forecasts"
+RUNWAY_PLANS_SQL = _with(RUNWAY_PLANS) + "\nSELECT * FROM runway_plans"
+MATCH_TRACKS_SQL = _with(*THROUGH_DEPARTURES) + "\nSELECT * FROM matched"
+HORIZON_PROBES_SQL = _with(*THROUGH_DEPARTURES) + "\nSELECT * FROM probes"
+TRAFFIC_COUNTS_SQL = _with(*THROUGH_DEPARTURES) + "\nSELECT * FROM traffic"
+LATEST_WEATHER_SQL = _with(*THROUGH_DEPARTURES) + "\nSELECT * FROM weather"
+LATEST_RUNWAY_PLAN_SQL = _with(*THROUGH_DEPARTURES) + "\nSELECT * FROM runway"
+DEPARTURES_SQL = _with(*THROUGH_DEPARTURES) + "\nSELECT * FROM departures"
+TRAINING_SET_SQL = _with(*PIPELINE) + """
+SELECT flt_sep_id, horizon, t_predict, dtype, t_taxi, n_civil, n_dep, n_arr, rvr5000_1000, rvr1500_300,
+       rvr550_200, rvr350, wind_dir_std, wind_spd, wind_spd_std, wind_stoten, temp, dew, snow, snow_heavy,
+       rain_cool, cb, lightning, rvr5000_2000, trwy, trwy_ext, center_crossing, actype, depgnr, sid, wtc, rvrcat,
+       wind_dir::VARCHAR AS wind_dir, plr1, plr2, ptr1, ptr2, alr1, alr2, atr1, atr2,
+       local_doy::VARCHAR AS local_doy, local_dow::VARCHAR AS local_dow, local_mod::VARCHAR AS local_mod,
+       local_week::VARCHAR AS local_week
+FROM training"""
+MEAN_BASELINE_SQL = _with(*PIPELINE, BASELINES) + "\nSELECT * FROM mean_pred"
+BACKOFF_MEANS_SQL = _with(*PIPELINE, BASELINES) + "\nSELECT * FROM backoff_pred"
+EVALUATE_SQL = _with(*PIPELINE, BASELINES) + """
+SELECT horizon, count(*) AS n, sqrt(avg((y_hat - y) * (y_hat - y))) AS rmse, avg(abs(y_hat - y)) AS mae,
+       100 * avg(CASE WHEN abs(y_hat - y) < 120 THEN 1 ELSE 0 END) AS pct_120,
+       100 * avg(CASE WHEN abs(y_hat - y) < 300 THEN 1 ELSE 0 END) AS pct_300,
+       100 * avg(CASE WHEN abs(y_hat - y) < 420 THEN 1 ELSE 0 END) AS pct_420
+FROM backoff_pred WHERE dtype = 'TEST' AND y IS NOT NULL AND y_hat IS NOT NULL GROUP BY horizon"""
+
 ORACLES: dict[str, str] = {
     "ingest_positions": INGEST_POSITIONS_SQL,
     "load_zone_catalogue": ZONE_CATALOGUE_SQL,
@@ -226,4 +558,20 @@ ORACLES: dict[str, str] = {
     "zone_dwell_times": DWELL_TIMES_SQL,
     "mean_taxi_out_by_runway": MEAN_TAXI_OUT_SQL,
     "movement_census": MOVEMENT_CENSUS_SQL,
+    "ingest_flight_log": FLIGHT_LOG_SQL,
+    "clean_flight_log": CLEAN_LOG_SQL,
+    "build_flight_versions": FLIGHT_VERSIONS_SQL,
+    "departure_anchors": ANCHORS_SQL,
+    "build_forecasts": FORECASTS_SQL,
+    "build_runway_plans": RUNWAY_PLANS_SQL,
+    "match_tracks": MATCH_TRACKS_SQL,
+    "horizon_probes": HORIZON_PROBES_SQL,
+    "traffic_counts": TRAFFIC_COUNTS_SQL,
+    "latest_weather": LATEST_WEATHER_SQL,
+    "latest_runway_plan": LATEST_RUNWAY_PLAN_SQL,
+    "build_departures": DEPARTURES_SQL,
+    "build_training_set": TRAINING_SET_SQL,
+    "mean_baseline": MEAN_BASELINE_SQL,
+    "backoff_means": BACKOFF_MEANS_SQL,
+    "evaluate_predictions": EVALUATE_SQL,
 }

@@ -21,7 +21,7 @@ from apronflow.functions.shipping import ship_by_value
 
 QUEUE_SPEED = 15          # ground speed limit for queueing, 0.25 m/s units
 QUEUE_RADIUS = 150.0      # metres
-BUCKET_SECONDS = 60
+BUCKET_SECONDS = 600
 THRESHOLD_PATTERN = r"^(.+)_threshold(_.*)?$"
 
 ship_by_value(__name__)

@@ -1,17 +1,23 @@
 """Tag positions with the zones that contain them.
 
 The zone catalogue is a drawing of one airport, a few dozen rings, and does not
-grow with traffic.  When its size is within a checked bound it is packed into a
-single-row array and broadcast: every position is tagged by a projection with
-no shuffle, the bounding box rejecting most rings before the edge test.  A
-larger catalogue takes the other way: zones are cut into grid cells, joined to
-positions on the cell, and the hits are gathered back per position.
+grow with traffic.  When its size is within a checked bound its rings are
+written into the plan: every position is tagged by a projection with no
+shuffle.  Rectangles become literal comparisons in generated code; the other
+rings are tested by one vectorised Arrow function.  A larger catalogue takes the other way: zones are cut into
+grid cells, joined to positions on the cell, and the hits are gathered back per
+position.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from apronflow.functions.shipping import ship_by_value
 
 from apronflow.functions.geometry import in_bbox, in_ring, ring_bbox, ring_edges
 
@@ -19,6 +25,9 @@ AIR_SPEED = 205          # ground speed of 100 kt in units of 0.25 m/s
 MAX_BROADCAST_RINGS = 2000
 MAX_BROADCAST_VERTICES = 200_000
 GRID_CELL = 500.0        # metres, for the joined way
+MASK_BITS = 62           # rings per bitmask column
+
+ship_by_value(__name__)
 
 
 def zone_shapes(zones: DataFrame) -> DataFrame:
@@ -33,22 +42,98 @@ def _empty_strings() -> Column:
 def with_air(locs: Column, gs: Column, air_speed: int = AIR_SPEED) -> Column:
     """Add the pseudo-zone ``air`` for fast targets; NULL speed adds nothing."""
     air = F.when(gs >= air_speed, F.array(F.lit("air"))).otherwise(_empty_strings())
-    return F.array_sort(F.array_union(locs, air))
-
-
-def _catalogue_is_small(shapes: DataFrame) -> bool:
-    stats = shapes.agg(F.count("*").alias("n"), F.sum(F.size("edges")).alias("v")).first()
-    return (stats["n"] or 0) <= MAX_BROADCAST_RINGS and (stats["v"] or 0) <= MAX_BROADCAST_VERTICES
-
-
-def _tag_broadcast(points: DataFrame, shapes: DataFrame) -> DataFrame:
-    packed = shapes.agg(F.collect_list(F.struct(*shapes.columns)).alias("_zones"))
+    return F.sort_array(F.array_union(locs, air))
+
+
+def _small_catalogue(zones: DataFrame) -> list[tuple[str, list[tuple[float, float]]]] | None:
+    """The catalogue's rings when within the checked bound, else None.
+
+    One small read: at most ``MAX_BROADCAST_RINGS + 1`` rows are fetched.
+    """
+    rows = zones.select("name", "ring").limit(MAX_BROADCAST_RINGS + 1).collect()
+    if len(rows) > MAX_BROADCAST_RINGS:
+        return None
+    rings = [(r["name"], [(p["x"], p["y"]) for p in r["ring"]]) for r in rows if r["ring"]]
+    if sum(len(ring) for _, ring in rings) > MAX_BROADCAST_VERTICES:
+        return None
+    return rings
+
+
+def is_axis_rectangle(ring: list[tuple[float, float]]) -> bool:
+    """Four distinct corners joined only by horizontal and vertical edges."""
+    if len(ring) != 4 or len(set(ring)) != 4:
+        return False
+    for i in range(4):
+        (x1, y1), (x2, y2) = ring[i], ring[(i + 1) % 4]
+        if not ((x1 == x2) != (y1 == y2)):
+            return False
+    return True
+
+
+def _rectangle_test(ring: list[tuple[float, float]], px: Column, py: Column) -> Column:
+    """Inside or on the boundary of an axis-aligned rectangle is exactly its
+    closed bounding box: four comparisons with literal bounds."""
+    xs = [p[0] for p in ring]
+    ys = [p[1] for p in ring]
+    return (px >= min(xs)) & (px <= max(xs)) & (py >= min(ys)) & (py <= max(ys))
+
+
+def rings_in_mask(rings: list[list[tuple[float, float]]], px: np.ndarray, py: np.ndarray) -> np.ndarray:
+    """Bit ``k`` set when the point lies in ring ``k`` (even-odd rule or on an
+    edge), vectorised over points and edges with cross products."""
+    out = np.zeros(len(px), dtype=np.int64)
+    for k, ring in enumerate(rings):
+        r = np.asarray(ring, dtype=float)
+        x1, y1 = r[:, 0], r[:, 1]
+        x2, y2 = np.roll(x1, -1), np.roll(y1, -1)
+        with np.errstate(invalid="ignore"):
+            near = (px >= x1.min()) & (px <= x1.max()) & (py >= y1.min()) & (py <= y1.max())
+        idx = np.flatnonzero(near)
+        if len(idx) == 0:
+            continue
+        qx, qy = px[idx, None], py[idx, None]
+        cross = (x2 - x1) * (qy - y1) - (y2 - y1) * (qx - x1)
+        on = ((cross == 0) & (qx >= np.minimum(x1, x2)) & (qx <= np.maximum(x1, x2))
+              & (qy >= np.minimum(y1, y2)) & (qy <= np.maximum(y1, y2)))
+        crossing = ((y1 > qy) != (y2 > qy)) & (cross != 0) & ((cross > 0) == (y2 > y1))
+        inside = on.any(axis=1) | (crossing.sum(axis=1) % 2 == 1)
+        out[idx[inside]] |= np.int64(1) << np.int64(k)
+    return out
+
+
+def _mask_udf(rings: list[list[tuple[float, float]]]):
+    @F.pandas_udf(T.LongType())
+    def ring_mask(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series(rings_in_mask(rings, x.to_numpy(dtype=float, na_value=np.nan),
+                                       y.to_numpy(dtype=float, na_value=np.nan)))
+    return ring_mask
+
+
+def _tag_broadcast(points: DataFrame, rows: list[tuple[str, list[tuple[float, float]]]]) -> DataFrame:
+    """Tag with the catalogue written into the plan; its size has been checked.
+
+    Axis-aligned rectangles (nearly every zone) are four literal comparisons
+    in generated code.  The few other rings (concave or keyhole shapes) are
+    tested together by one Arrow-batched vectorised function returning a
+    bitmask, so only two coordinates per row cross into Python.
+    """
     px, py = F.col("x"), F.col("y")
-    hits = F.filter("_zones", lambda z: in_bbox(z, px, py) & in_ring(z["edges"], px, py))
-    names = F.array_sort(F.array_distinct(F.transform(hits, lambda z: z["name"])))
-    return (points.crossJoin(F.broadcast(packed))
-            .withColumn("_locs", F.coalesce(names, _empty_strings()))
-            .drop("_zones"))
+    hits = []
+    complex_rings = [(n, ring) for n, ring in rows if not is_axis_rectangle(ring)]
+    for name, ring in rows:
+        if is_axis_rectangle(ring):
+            hits.append(F.when(_rectangle_test(ring, px, py), F.array(F.lit(name))).otherwise(_empty_strings()))
+    out = points
+    for start in range(0, len(complex_rings), MASK_BITS):
+        chunk = complex_rings[start:start + MASK_BITS]
+        col = f"_mask{start}"
+        out = out.withColumn(col, _mask_udf([ring for _, ring in chunk])(px, py))
+        for k, (name, _) in enumerate(chunk):
+            hit = F.col(col).bitwiseAND(F.lit(1 << k)) != 0
+            hits.append(F.when(hit, F.array(F.lit(name))).otherwise(_empty_strings()))
+    names = F.sort_array(F.array_distinct(F.concat(*hits))) if hits else _empty_strings()
+    masks = [c for c in out.columns if c.startswith("_mask")]
+    return out.withColumn("_locs", names).drop(*masks)
 
 
 def _tag_grid(points: DataFrame, shapes: DataFrame, keys: list[str], cell: float) -> DataFrame:
@@ -75,9 +160,9 @@ def tag_zones(points: DataFrame, zones: DataFrame, keys: tuple[str, ...] = ("t",
               cell: float = GRID_CELL) -> DataFrame:
     """Add ``locs``: sorted, distinct names of rings containing each point,
     plus ``air`` when ``gs >= air_speed``.  A point in no zone gets ``[]``."""
-    shapes = zone_shapes(zones)
-    if not force_grid and _catalogue_is_small(shapes):
-        tagged = _tag_broadcast(points, shapes)
+    rings = None if force_grid else _small_catalogue(zones)
+    if rings is not None:
+        tagged = _tag_broadcast(points, rings)
     else:
-        tagged = _tag_grid(points, shapes, list(keys), cell)
+        tagged = _tag_grid(points, zone_shapes(zones), list(keys), cell)
     return tagged.withColumn("locs", with_air(F.col("_locs"), F.col("gs"), air_speed)).drop("_locs")

@@ -55,11 +55,13 @@ def movements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def movement_classes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return classify_movements(state_runs(spark, base_dir))
+    """Classification reads the runs twice (per-day windows and per-day
+    summaries), so the runs are materialized first."""
+    return classify_movements(materialized_state_runs(spark, base_dir))
 
 
 def dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    return zone_dwell_times(state_runs(spark, base_dir))
+    return zone_dwell_times(materialized_state_runs(spark, base_dir))
 
 
 def queues(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,22 +67,35 @@ def extend_runway(df: DataFrame, runway: str = "36L") -> DataFrame:
                         .otherwise(F.col("trwy"))))
 
 
-def chronological_split(df: DataFrame, by: str = "horizon", order: tuple[str, ...] = ("t_predict", "flt_sep_id"),
-                        cuts=CUTS) -> DataFrame:
-    """Exact per-``by`` rank by ``order`` via per-day offsets; TRAIN, VALIDATE, TEST."""
+def with_positions(df: DataFrame, by: str | None = "horizon",
+                   order: tuple[str, ...] = ("t_predict", "flt_sep_id")) -> DataFrame:
+    """Add ``_pos`` (1-based rank by ``order`` within ``by``) and ``_n``.
+
+    Exact and global without a single-partition window: per-day counts give
+    each day's offset (a table of one row per group and day), and rows are
+    numbered within their day.
+    """
+    group = [by] if by else []
     d = df.withColumn("_day", F.to_date(order[0]))
-    days = d.groupBy(by, "_day").agg(F.count("*").alias("_n_day"))
-    wd = Window.partitionBy(by).orderBy("_day")
-    days = days.select(by, "_day",
+    days = d.groupBy(*group, "_day").agg(F.count("*").alias("_n_day"))
+    wd = Window.partitionBy(*group).orderBy("_day") if group else Window.orderBy("_day")
+    days = days.select(*group, "_day",
                        F.coalesce(F.sum("_n_day").over(wd.rowsBetween(Window.unboundedPreceding, -1)),
                                   F.lit(0)).alias("_offset"),
-                       F.sum("_n_day").over(Window.partitionBy(by)).alias("_n"))
-    ranked = d.join(days, [by, "_day"]).withColumn(
-        "_pos", F.col("_offset") + F.row_number().over(Window.partitionBy(by, "_day").orderBy(*order)))
+                       F.sum("_n_day").over(Window.partitionBy(*group)).alias("_n"))
+    ranked = d.join(days, [*group, "_day"]).withColumn(
+        "_pos", F.col("_offset") + F.row_number().over(Window.partitionBy(*group, "_day").orderBy(*order)))
+    return ranked.drop("_day", "_n_day", "_offset")
+
+
+def chronological_split(df: DataFrame, by: str = "horizon", order: tuple[str, ...] = ("t_predict", "flt_sep_id"),
+                        cuts=CUTS) -> DataFrame:
+    """Exact per-``by`` rank by ``order``; TRAIN, VALIDATE, TEST."""
+    ranked = with_positions(df, by, order)
     (a_num, a_den), (b_num, b_den) = cuts
     split = (F.when(F.col("_pos") <= F.floor(F.col("_n") * a_num / a_den), "TRAIN")
              .when(F.col("_pos") <= F.floor(F.col("_n") * b_num / b_den), "VALIDATE").otherwise("TEST"))
-    return ranked.withColumn(SPLIT, split).drop("_day", "_n_day", "_offset", "_n", "_pos")
+    return ranked.withColumn(SPLIT, split).drop("_n", "_pos")
 
 
 def select_by_role(df: DataFrame, roles: ColumnRoles = ROLES) -> DataFrame:

@@ -281,3 +281,103 @@ def feedback_correction(spark: SparkSession, base: str) -> DataFrame:
 
 def tune_feedback(spark: SparkSession, base: str) -> DataFrame:
     return FB.tune_feedback(_scored_with_times(DepartureStages(spark, base)))
+
+
+# Features and models ---------------------------------------------------------
+
+def _training(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.session import materialize
+    return materialize(DepartureStages(spark, base).training)
+
+
+def quantile_encode(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import features as FE
+    tr = _training(spark, base)
+    return FE.quantile_encode(tr, B.fit_rows(tr, 30))
+
+
+def impute_and_scale(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import features as FE
+    tr = _training(spark, base)
+    return FE.impute_and_scale(tr, B.fit_rows(tr, 30))
+
+
+def one_hot_encode(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import features as FE
+    tr = _training(spark, base)
+    return FE.one_hot_encode(tr, B.fit_rows(tr, 30))
+
+
+def build_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import features as FE
+    return FE.training_features(_training(spark, base), 30)
+
+
+def fit_linear(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import regression as RG
+    return RG.fit_linear(_training(spark, base))
+
+
+def fit_huber(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import regression as RG
+    return RG.fit_huber(_training(spark, base))
+
+
+def fit_glm(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import regression as RG
+    return RG.fit_glm(_training(spark, base))
+
+
+def fit_forest(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import regression as RG
+    return RG.fit_forest(_training(spark, base))
+
+
+def fit_gbt(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import regression as RG
+    return RG.fit_gbt(_training(spark, base))
+
+
+def grid_search(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import search as SE
+    return SE.grid_search(_training(spark, base))
+
+
+def top_trials(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import search as SE
+    return SE.top_trials(SE.grid_search(_training(spark, base)))
+
+
+def compare_models(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import search as SE
+    return SE.compare_models(_training(spark, base))
+
+
+def fit_linear_cv(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import linear_search as LS
+    scored, _, _ = LS.fit_linear_cv(_training(spark, base))
+    return scored
+
+
+def fit_from_moments(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import linear_search as LS
+    return LS.fit_from_moments(_training(spark, base))
+
+
+def fit_ransac(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import linear_search as LS
+    scored, _ = LS.fit_ransac(_training(spark, base))
+    return scored
+
+
+def genetic_feature_selection(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import linear_search as LS
+    return LS.genetic_feature_selection(_training(spark, base))
+
+
+def importance_report(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import linear_search as LS
+    from apronflow.models import regression as RG
+    from apronflow.models import search as SE
+    tr = _training(spark, base)
+    return SE.importance_report(RG.gbt_importances(tr), LS.genetic_feature_selection(tr, generations=20))

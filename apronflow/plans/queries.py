@@ -381,3 +381,34 @@ def importance_report(spark: SparkSession, base: str) -> DataFrame:
     from apronflow.models import search as SE
     tr = _training(spark, base)
     return SE.importance_report(RG.gbt_importances(tr), LS.genetic_feature_selection(tr, generations=20))
+
+
+def backfill_state_runs(spark: SparkSession, base: str, start=None, end=None, target: str | None = None,
+                        step_days: int = 4, lookback_days: int = 2) -> DataFrame:
+    """State runs of ``[start, end)`` built slice by slice into ``target``
+    (default: a fresh folder under the checkpoint root); running it twice
+    skips the finished slices."""
+    import datetime as dt
+    from apronflow.operators import backfill as BF
+    from apronflow.operators.queues import assign_queues
+    from apronflow.operators.zone_tags import tag_zones
+    from apronflow.session import stage_path
+    pos = S.positions(spark, base)
+    bounds = pos.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], S.state_runs(spark, base).schema)
+    data_lo = bounds["lo"].replace(tzinfo=dt.timezone.utc)
+    data_hi = bounds["hi"].replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=1)
+    start = start or data_lo.replace(hour=0, minute=0, second=0, microsecond=0)
+    end = end or data_hi
+    target = target or stage_path(spark, "state-runs-backfill")
+    zones = S.zones(spark, base)
+
+    def points_between(lo, hi):
+        p = pos.filter((F.col("t") >= F.lit(lo)) & (F.col("t") < F.lit(hi))).select("t", "f_id", "x", "y", "gs")
+        return assign_queues(tag_zones(p, zones))
+
+    for _ in range(2):
+        BF.backfill_state_runs(spark, points_between, target, start, end,
+                               dt.timedelta(days=step_days), dt.timedelta(days=lookback_days), (data_lo, data_hi))
+    return spark.read.parquet(target).drop("slice")

@@ -412,3 +412,35 @@ def backfill_state_runs(spark: SparkSession, base: str, start=None, end=None, ta
         BF.backfill_state_runs(spark, points_between, target, start, end,
                                dt.timedelta(days=step_days), dt.timedelta(days=lookback_days), (data_lo, data_hi))
     return spark.read.parquet(target).drop("slice")
+
+
+def fit_boosted(spark: SparkSession, base: str, loss: str = "huber") -> DataFrame:
+    from apronflow.models import boosting as BO
+    return BO.fit_boosted(_training(spark, base), loss=loss)
+
+
+def evaluation_log(spark: SparkSession, base: str, path: str | None = None) -> str:
+    """Write evaluation records for the baselines' horizon matrix and the
+    final linear and tree models (one record per test horizon) to a JSON-lines
+    log; returns its path."""
+    from apronflow.models import regression as RG
+    from apronflow.models.evaluation import append_eval_log, evaluate, with_log_tags
+    from apronflow.session import stage_path
+    path = path or stage_path(spark, "eval-log")
+    tr = _training(spark, base)
+    hm = B.horizon_matrix(tr)
+    append_eval_log(with_log_tags(hm, F.col("model"),
+                                  F.concat(F.lit("departures_h"), F.col("h_train").cast("string")),
+                                  F.concat(F.lit("departures_h"), F.col("h_test").cast("string")),
+                                  eval_type=F.lit("test")), path)
+    for name, fit in (("fit_huber", RG.fit_huber), ("fit_gbt", RG.fit_gbt)):
+        scores = evaluate(fit(tr), by=["horizon"])
+        append_eval_log(with_log_tags(scores, name, "departures_h30",
+                                      F.concat(F.lit("departures_h"), F.col("horizon").cast("string")),
+                                      model_type=name, eval_type="test"), path)
+    return path
+
+
+def leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import search as SE
+    return SE.leaderboard(SE.read_eval_log(spark, evaluation_log(spark, base)))

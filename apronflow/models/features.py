@@ -147,7 +147,10 @@ def build_feature_vectors(rows: DataFrame, fit: DataFrame, features: list[str] |
                                 lambda i: F.when(i == cell["category_index"], 1.0).otherwise(0.0))
             parts.append(F.when(n > 0, block).otherwise(F.array().cast("array<double>")))
     vec = F.concat(*parts) if parts else F.array().cast("array<double>")
-    return out.select(*KEYS, "dtype", "y", vec.cast("array<double>").alias("features"))
+    # A vector is fully numeric: a share or score that cannot be computed
+    # (a NULL calendar value, or no fit rows at all) enters as 0.
+    vec = F.transform(vec.cast("array<double>"), lambda x: F.coalesce(x, F.lit(0.0)))
+    return out.select(*KEYS, "dtype", "y", vec.alias("features"))
 
 
 def training_features(training: DataFrame, h_train: int = 30, features: list[str] | None = None,

@@ -85,3 +85,23 @@ def test_impute_and_scale_matches_numpy(spark, training):
     for r in raw:
         v = med if r["n_civil"] is None else r["n_civil"]
         assert z[(r["flt_sep_id"], r["horizon"])] == pytest.approx((v - mean) / sd, rel=1e-9)
+
+
+def test_leaderboard_reads_both_quote_styles(spark, tmp_path):
+    from apronflow.models.search import leaderboard, read_eval_log
+    # Log lines made up for the test: one repeated, one superseded by a later record.
+    lines = [
+        "{'name': 'huber', 'time': 100, 'dataset_train': 'departures_h30', 'dataset_test': 'departures_h0', "
+        "'pct_120': 50.0, 'mae': 110.0, 'rmse': 150.0}",
+        "{'name': 'huber', 'time': 100, 'dataset_train': 'departures_h30', 'dataset_test': 'departures_h0', "
+        "'pct_120': 50.0, 'mae': 110.0, 'rmse': 150.0}",
+        '{"name": "huber", "time": "2024-03-01 10:00:00", "dataset_train": "departures_h30", '
+        '"dataset_test": "departures_h0", "pct_120": 60.0, "mae": 100.0, "rmse": 140.0}',
+        '{"name": "mean", "time": 5, "dataset_train": "departures_h30", "dataset_test": "departures_h120", '
+        '"pct_120": 30.0, "mae": 200.0, "rmse": 260.0, "extra_tag": "x"}',
+    ]
+    path = tmp_path / "log.json"
+    path.write_text("\n".join(lines) + "\n")
+    rows = {(r["name"], r["h_train"], r["h_test"]): r["pct_120"]
+            for r in leaderboard(read_eval_log(spark, str(path))).collect()}
+    assert rows == {("huber", 30, 0): 60.0, ("mean", 30, 120): 30.0}

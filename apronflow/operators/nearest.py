@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 FIRST_CELL = 150.0
 GROWTH = 8.0
 
@@ -41,7 +44,8 @@ def nearest_target(positions: DataFrame, max_dist: float | None = None, first_ce
     """For each non-blank callsign's report, the nearest other report of the
     same second (ties to the smallest callsign), strictly within ``max_dist``
     when given."""
-    targets = positions.select("t", "f_id", "x", "y").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    targets = positions.select("t", "f_id", "x", "y") \
+        .filter(F.col("x").isNotNull() & F.col("y").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     probes = targets.filter(F.col("f_id") != "")
     extent = targets.agg(F.max(F.greatest(F.abs("x"), F.abs("y"))).alias("e")).first()["e"] or 0.0
     limit = 4.0 * extent + first_cell
@@ -52,12 +56,18 @@ def nearest_target(positions: DataFrame, max_dist: float | None = None, first_ce
     pending = probes
     cell = first_cell
     for level in range(n_levels):
-        found = _level(pending, targets, cell, max_dist)
+        # Each level is persisted so the next level's leftover probes do not
+        # recompute the earlier grid joins.
+        found = _level(pending, targets, cell, max_dist).persist(StorageLevel.MEMORY_AND_DISK)
         last = level == n_levels - 1
         settled = found if last else found.filter(F.col("dist") <= cell)
         results.append(settled)
-        if not last:
-            pending = pending.join(settled.select("t", "f_id"), ["t", "f_id"], "left_anti")
+        if last:
+            break
+        pending = pending.join(settled.select("t", "f_id"), ["t", "f_id"], "left_anti") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        if pending.isEmpty():
+            break
         cell *= GROWTH
     out = results[0]
     for r in results[1:]:

@@ -265,9 +265,12 @@ def error_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _scored_with_times(st: DepartureStages, horizon: int = 30) -> DataFrame:
+    """Back-off predictions of one horizon with their prediction and taxi-end
+    times; materialized because the feedback jobs read them many times."""
+    from apronflow.session import materialize
     scored = B.backoff_means(st.training).filter(F.col("horizon") == horizon)
     times = st.departures.select("flt_sep_id", "horizon", "t_predict", "t_taxi_end")
-    return scored.join(times, ["flt_sep_id", "horizon"])
+    return materialize(scored.join(times, ["flt_sep_id", "horizon"]))
 
 
 def lookback_error_mean(spark: SparkSession, base: str, window_min: float = FB.FEEDBACK_TERMS[0][0]) -> DataFrame:

@@ -32,7 +32,7 @@ def zones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tagged_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    pts = positions(spark, base_dir).select("t", "f_id", "x", "y", "gs")
+    pts = dedupe_positions(read_table(spark, base_dir, "positions"), ["t", "f_id", "x", "y", "gs"])
     return tag_zones(pts, zones(spark, base_dir))
 
 

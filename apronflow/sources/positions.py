@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 POSITION_COLUMNS = ["t", "trk", "ssr", "x", "y", "fl", "gs", "heading", "f_id", "mode_s"]
 
 
-def dedupe_positions(raw: DataFrame) -> DataFrame:
+def dedupe_positions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``(t, f_id)``; the first arrival by ``(src_file, line_no)`` wins.
 
-    A grouped ``min_by`` keeps this a hash aggregate with map-side partial
-    aggregation: repeated deliveries collapse before the shuffle, and no sort
-    of the whole table is needed.  The blank callsign is an ordinary key.
+    A grouped ``min_by`` is an aggregate with map-side partial aggregation:
+    repeated deliveries collapse before the shuffle.  ``columns`` limits the
+    carried columns (default all), so a job that needs a few of them reads
+    only those from the files.  The blank callsign is an ordinary key.
     """
-    others = [c for c in POSITION_COLUMNS if c not in ("t", "f_id")]
+    wanted = columns or POSITION_COLUMNS
+    others = [c for c in wanted if c not in ("t", "f_id")]
     winner = F.min_by(F.struct(*others), F.struct("src_file", "line_no"))
     return (raw.groupBy("t", "f_id").agg(winner.alias("w"))
             .select(*[F.col(c) if c in ("t", "f_id") else F.col("w")[c].alias(c)
-                      for c in POSITION_COLUMNS]))
+                      for c in ["t", "f_id"] + others]))
 
 
 def with_utc_date(df: DataFrame, ts: str = "t", out: str = "date") -> DataFrame:

@@ -72,8 +72,8 @@ def lookback_error_mean(scored: DataFrame, windows_min, probe_split: str = "VALI
 
 
 def feedback_correction(scored: DataFrame, terms=FEEDBACK_TERMS, probe_split: str = "VALIDATE") -> DataFrame:
-    """``y_hat_corr = y_hat - sum(weight * mean_err(window))``; the correction
-    is subtracted, as in the original study."""
+    """``y_hat_corr = y_hat - sum(weight * mean_err(window))``: the weighted
+    trailing errors are subtracted from the prediction."""
     means = lookback_error_mean(scored, [w for w, _ in terms], probe_split)
     weights = F.create_map(*[x for w, k in terms for x in (F.lit(float(w)), F.lit(float(k)))])
     corr = means.groupBy("flt_sep_id", "horizon").agg(

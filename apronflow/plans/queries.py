@@ -447,3 +447,38 @@ def evaluation_log(spark: SparkSession, base: str, path: str | None = None) -> s
 def leaderboard(spark: SparkSession, base: str) -> DataFrame:
     from apronflow.models import search as SE
     return SE.leaderboard(SE.read_eval_log(spark, evaluation_log(spark, base)))
+
+
+# Side lists of the audits and reject reports ----------------------------------
+
+def forecast_rejects(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.operators.forecasts import parse_forecast_meta, validate_forecasts
+    return validate_forecasts(parse_forecast_meta(read_table(spark, base, "weather_meta")),
+                              read_table(spark, base, "weather_values"))
+
+
+def forecast_hour_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.operators.forecasts import hour_label_mismatches
+    return hour_label_mismatches(read_table(spark, base, "weather_meta"), read_table(spark, base, "weather_values"))
+
+
+def runway_period_rejects(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.operators.runway_plans import rejected_periods
+    return rejected_periods(read_table(spark, base, "runway_forms"))
+
+
+def double_tracks(spark: SparkSession, base: str) -> DataFrame:
+    return Q.double_tracks(S.movement_classes(spark, base))
+
+
+def runway_mismatch_list(spark: SparkSession, base: str) -> DataFrame:
+    return Q.runway_mismatch_list(DepartureStages(spark, base).departures)
+
+
+def flights_without_estimate(spark: SparkSession, base: str) -> DataFrame:
+    st = DepartureStages(spark, base)
+    return Q.flights_without_estimate(st.matched, st.probes)
+
+
+def missing_enrichment_rows(spark: SparkSession, base: str) -> DataFrame:
+    return Q.missing_enrichment_rows(DepartureStages(spark, base).departures)

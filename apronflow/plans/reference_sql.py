@@ -545,6 +545,30 @@ SELECT horizon, count(*) AS n, sqrt(avg((y_hat - y) * (y_hat - y))) AS rmse, avg
        100 * avg(CASE WHEN abs(y_hat - y) < 420 THEN 1 ELSE 0 END) AS pct_420
 FROM backoff_pred WHERE dtype = 'TEST' AND y IS NOT NULL AND y_hat IS NOT NULL GROUP BY horizon"""
 
+_NO_WEATHER = " AND ".join(f"{c} IS NULL" for c in _WEATHER.split(", "))
+_NO_RUNWAY = " AND ".join(f"{c} IS NULL" for c in _RUNWAYS.split(", "))
+RUNWAY_MISMATCHES_SQL = _with(*THROUGH_DEPARTURES) + """
+SELECT horizon, count(*) AS n_rows,
+       count(*) FILTER (WHERE trwy IS NOT NULL AND NOT coalesce(list_contains(string_split(rwy, '/'), trwy), false))
+         AS n_trwy_mismatch,
+       count(*) FILTER (WHERE final_trwy IS NOT NULL
+                        AND NOT coalesce(list_contains(string_split(rwy, '/'), final_trwy), false)) AS n_final_mismatch
+FROM departures GROUP BY horizon"""
+MISSING_ENRICHMENT_SQL = _with(*THROUGH_DEPARTURES) + f"""
+SELECT horizon, count(*) AS n_rows, count(*) FILTER (WHERE {_NO_WEATHER}) AS n_no_weather,
+       count(*) FILTER (WHERE {_NO_RUNWAY}) AS n_no_runway_plan,
+       count(*) FILTER (WHERE ({_NO_WEATHER}) AND ({_NO_RUNWAY})) AS n_no_both
+FROM departures GROUP BY horizon"""
+OWN_QUEUE_TIME_SQL = _with(*THROUGH_DEPARTURES) + """
+SELECT flt_sep_id, horizon, trwy, t_taxi, coalesce(t_spent[trwy || '_queue'], 0) AS own_queue_s
+FROM departures"""
+HORIZON_COVERAGE_SQL = _with(*THROUGH_DEPARTURES) + """
+SELECT h.horizon, (SELECT count(DISTINCT flt_sep_id) FROM matched) AS n_matched,
+       count(DISTINCT p.flt_sep_id) AS n_covered,
+       (SELECT count(DISTINCT flt_sep_id) FROM matched) - count(DISTINCT p.flt_sep_id) AS n_missing
+FROM (VALUES (0), (30), (120), (180)) AS h(horizon) LEFT JOIN probes p ON p.horizon = h.horizon
+GROUP BY h.horizon"""
+
 ORACLES: dict[str, str] = {
     "ingest_positions": INGEST_POSITIONS_SQL,
     "load_zone_catalogue": ZONE_CATALOGUE_SQL,
@@ -574,4 +598,8 @@ ORACLES: dict[str, str] = {
     "mean_baseline": MEAN_BASELINE_SQL,
     "backoff_means": BACKOFF_MEANS_SQL,
     "evaluate_predictions": EVALUATE_SQL,
+    "runway_mismatches": RUNWAY_MISMATCHES_SQL,
+    "missing_enrichment": MISSING_ENRICHMENT_SQL,
+    "own_queue_time": OWN_QUEUE_TIME_SQL,
+    "horizon_coverage": HORIZON_COVERAGE_SQL,
 }

@@ -569,6 +569,27 @@ SELECT h.horizon, (SELECT count(DISTINCT flt_sep_id) FROM matched) AS n_matched,
 FROM (VALUES (0), (30), (120), (180)) AS h(horizon) LEFT JOIN probes p ON p.horizon = h.horizon
 GROUP BY h.horizon"""
 
+ERROR_DISTRIBUTION_SQL = _with(*PIPELINE, BASELINES) + """,
+errs AS (SELECT horizon, dtype, y_hat - y AS e FROM backoff_pred WHERE y IS NOT NULL AND y_hat IS NOT NULL),
+quart AS (
+  SELECT horizon, dtype, count(*) AS n, quantile_cont(e, 0.25) AS q1, quantile_cont(e, 0.5) AS median,
+         quantile_cont(e, 0.75) AS q3
+  FROM errs GROUP BY horizon, dtype),
+whisk AS (
+  SELECT q.horizon, q.dtype, q.n, q.q1, q.median, q.q3,
+         min(x.e) FILTER (WHERE x.e >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower,
+         max(x.e) FILTER (WHERE x.e <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper
+  FROM quart q JOIN errs x ON x.horizon = q.horizon AND x.dtype = q.dtype
+  GROUP BY q.horizon, q.dtype, q.n, q.q1, q.median, q.q3)
+SELECT w.*, (SELECT count(*) FROM errs x WHERE x.horizon = w.horizon AND x.dtype = w.dtype
+                                          AND (x.e < w.lower OR x.e > w.upper)) AS n_outliers
+FROM whisk w"""
+WIDEN_DWELL_SQL = _with(*THROUGH_DEPARTURES) + """
+SELECT flt_sep_id, horizon, coalesce(t_spent['09_queue'], 0) AS "09_queue",
+       coalesce(t_spent['18R_queue'], 0) AS "18R_queue", coalesce(t_spent['27_queue'], 0) AS "27_queue",
+       coalesce(t_spent['36L_queue'], 0) AS "36L_queue"
+FROM departures WHERE horizon = 0"""
+
 ORACLES: dict[str, str] = {
     "ingest_positions": INGEST_POSITIONS_SQL,
     "load_zone_catalogue": ZONE_CATALOGUE_SQL,
@@ -602,4 +623,6 @@ ORACLES: dict[str, str] = {
     "missing_enrichment": MISSING_ENRICHMENT_SQL,
     "own_queue_time": OWN_QUEUE_TIME_SQL,
     "horizon_coverage": HORIZON_COVERAGE_SQL,
+    "error_distribution": ERROR_DISTRIBUTION_SQL,
+    "widen_dwell": WIDEN_DWELL_SQL,
 }

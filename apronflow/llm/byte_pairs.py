@@ -23,6 +23,7 @@ import base64
 import os
 import re
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -130,13 +131,13 @@ class BytePairs:
         shared = spark.sparkContext.broadcast(read_ranks(ranks_path or default_ranks_path()))
 
         @F.arrow_udf("binary")
-        def encode(batches):
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             coder = TreeEncoder(shared.value)
             for texts in batches:
                 yield pa.array((np.array(coder.encode(t.as_py() or ""), "<u4").tobytes() for t in texts), pa.binary())
 
         @F.arrow_udf("binary")
-        def decode(batches):
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             coder = TreeEncoder(shared.value)
             for packed in batches:
                 yield pa.array((coder.decode(np.frombuffer(p.as_py() or b"", "<u4").tolist()) for p in packed), pa.binary())

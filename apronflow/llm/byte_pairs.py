@@ -153,12 +153,15 @@ class BytePairs:
         return self._decode(ids)
 
 
-def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """doc_id, packed token ids, their number, and the decoded bytes of each text."""
+def encode_documents(docs: DataFrame, ranks_path: str | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the named columns, packed token ids, their number, the decoded
+    bytes, and ``exact``: whether these are the text's own."""
     coder = BytePairs(docs.sparkSession, ranks_path)
-    return (docs.select("doc_id", coder.encode(F.col("text")).alias("ids"))
-            .select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    coder.decode(F.col("ids")).alias("decoded")))
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return (docs.select("doc_id", *columns, text.alias("_bytes"), coder.encode(F.col("text")).alias("ids"))
+            .select("doc_id", *columns, "_bytes", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                    coder.decode(F.col("ids")).alias("decoded"))
+            .withColumn("exact", F.col("decoded") == F.col("_bytes")).drop("_bytes"))
 
 
 def token_digests(spark, folder: str) -> DataFrame:

@@ -9,9 +9,10 @@ written tables in the folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -43,15 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stage tables.
 
     It comes from ``spark.checkpoint.dir`` (or a directory already set on the
-    context).  A job never invents a machine-local folder: callers that run
-    outside a cluster, such as tests, set the setting themselves.
+    context).  Only a session on one machine may go without: it gets a scratch
+    folder.  On a cluster a folder of the driver's machine would be of no use.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="run-")
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -61,20 +61,11 @@ def stage_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "stages", f"{name}-{uuid.uuid4().hex}")
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None)
-                or spark.sparkContext.getCheckpointDir())
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a stage that later steps read more than once.
 
     A reliable checkpoint writes the rows to the shared checkpoint folder, so
     a lost executor does not force the whole upstream plan to run again.
-    Without a configured folder the stage is only persisted (memory and
-    disk); a lost block is then recomputed from its lineage.
     """
-    if has_checkpoint_root(df.sparkSession):
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -117,10 +117,12 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
 def keep_good(docs: DataFrame, policy: str = "web-1") -> DataFrame:
     """The rows of ``docs`` that pass a policy, columns unchanged.
 
-    The verdict is an expression over each row, so nothing is joined back."""
-    return docs.withColumn("_row", F.struct(*docs.columns)).transform(
-        lambda d: ledger(d.select("_row", F.col("text").alias("_text")), "_row", "_text")
-    ).filter(passes(policy)).select("_row.*")
+    The verdict is an expression over each row, so nothing is joined back.  A
+    row that fails becomes a null row first: a filter on the verdict itself would be
+    moved below the measurements and repeat all of them for every rule."""
+    rows = ledger(docs.select(F.struct(*docs.columns).alias("_row"), F.col("text").alias("_text")), "_row", "_text")
+    return (rows.select(F.explode_outer(F.when(passes(policy), F.array("_row"))).alias("_row"))
+            .filter(F.col("_row").isNotNull()).select("_row.*"))
 
 
 def quality_verdicts(spark, folder: str) -> DataFrame:

@@ -134,7 +134,7 @@ def fit(rows: list[tuple[str, int]], steps: int = 100, width: int = 24, l2: floa
         words = chain.words.findall(text.lower())
         found = {i: [index[c] for c in clues_of(w) if c in index] for i, w in enumerate(words) if w[:4] in chain.starts}
         found = {i: c for i, c in found.items() if c}
-        for start in range(0, len(words) - width + 1, width) if len(words) > width else [0]:
+        for start in range(0, max(len(words), 1), width):  # the last part is padded with harmless words
             part = [found.get(i, []) for i in range(start, start + width)]
             if any(part) or start == 0:
                 sequences.append(part)

@@ -104,8 +104,8 @@ def tune_feedback(scored: DataFrame, terms=FEEDBACK_TERMS, n_factors: int = 101)
     base = evaluate(corrected.withColumn("y_hat", F.col("y_hat_corr")), by=[]).select(
         F.col("pct_120").alias("base_pct_120"))
     best = scores.orderBy(F.desc("pct_120"), "window_min", "factor").limit(1)
-    j = base.crossJoin(best)
-    better = F.col("pct_120") > F.col("base_pct_120")
+    j = base.join(best, F.lit(True), "left")  # one row also where there is nothing to validate on
+    better = F.coalesce(F.col("pct_120") > F.col("base_pct_120"), F.lit(False))
     return j.select(F.when(better, F.col("window_min")).otherwise(F.lit(0.0)).alias("window_min"),
                     F.when(better, F.col("factor")).otherwise(F.lit(0.0)).alias("factor"),
                     F.when(better, F.col("pct_120")).otherwise(F.col("base_pct_120")).alias("pct_120"),

@@ -38,6 +38,9 @@ DEPARTURE_COLUMNS = (
     + WEATHER_COLUMNS + RUNWAY_COLUMNS + ["local_doy", "local_dow", "local_mod", "local_week"])
 
 
+DAY = 86_400
+
+
 def track_identity(movements: DataFrame) -> DataFrame:
     """Add ``callsign`` (text before the last '_') and ``track_start``."""
     m = F.regexp_extract("f_id_sep", r"^(.*)_(-?[0-9]+)$", 1)
@@ -54,9 +57,11 @@ def match_tracks(anchors: DataFrame, movements: DataFrame) -> DataFrame:
     flight's log range, a departure with a taxi time, final planned runway an
     end of the runway used.  Several matches: latest track start wins (the
     track id is the callsign and start, so this is a total order)."""
-    a = anchors.filter(F.col("t0_predict").isNotNull())
-    m = track_identity(movements).filter((F.col("type") == "dep") & F.col("t_taxi").isNotNull())
-    j = a.join(m, (a["acid"] == m["callsign"])
+    a = explode_intervals(anchors.filter(F.col("t0_predict").isNotNull()), "flt_sep_first", "flt_sep_last", DAY, "_day")
+    m = track_identity(movements).filter((F.col("type") == "dep") & F.col("t_taxi").isNotNull()) \
+        .withColumn("_day_m", point_bucket(F.col("track_start"), DAY))
+    # With the day in the key, a callsign that flies daily meets its own day's tracks only.
+    j = a.join(m, (a["acid"] == m["callsign"]) & (a["_day"] == m["_day_m"])
                & (m["track_start"] >= a["flt_sep_first"]) & (m["track_start"] < a["flt_sep_last"])
                & F.array_contains(runway_ends(m["rwy"]), a["final_trwy"]))
     cols = [c for c in MATCH_COLUMNS if c != "flt_sep_id"]

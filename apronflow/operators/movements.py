@@ -87,8 +87,8 @@ def zone_dwell_times(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Data
     """Per track, a map from zone (and ``<queue>_queue``) to seconds spent.
 
     A run lasts until the next run of its track; the last run counts nowhere.
-    Overlapping zones each get the full duration.  Tracks with no timed run
-    are absent (they get NULL when joined to movements).
+    Overlapping zones each get the full duration.  A track with no timed run
+    has a NULL map.
     """
     r = runs.select("f_id_sep", "locs", "queue", F.unix_seconds("t").alias("ts"))
     r = with_neighbour(r, ["f_id_sep"], "ts", [], "next", "n_", bucket_seconds)
@@ -98,8 +98,9 @@ def zone_dwell_times(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Data
                                      lambda q: F.concat(q, F.lit("_queue"))))
     per_key = (r.select("f_id_sep", "dur", F.explode(keys).alias("key"))
                .groupBy("f_id_sep", "key").agg(F.sum("dur").alias("secs")))
-    return per_key.groupBy("f_id_sep").agg(
+    spent = per_key.groupBy("f_id_sep").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "secs")))).alias("t_spent"))
+    return runs.select("f_id_sep").distinct().join(spent, "f_id_sep", "left")
 
 
 def build_movements(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:

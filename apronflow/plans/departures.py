@@ -89,9 +89,9 @@ class DepartureStages:
 
     @property
     def departures(self) -> DataFrame:
-        return self._get("departures", lambda: D.build_departures(
-            self.matched, self.probes, self.dwell, self.traffic, self.weather, self.runway, self.types))
+        return self._get("departures", lambda: materialize(D.build_departures(
+            self.matched, self.probes, self.dwell, self.traffic, self.weather, self.runway, self.types)))
 
     @property
     def training(self) -> DataFrame:
-        return self._get("training", lambda: build_training_set(materialize(self.departures)))
+        return self._get("training", lambda: build_training_set(self.departures))

@@ -337,8 +337,8 @@ def fit_forest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_gbt(spark: SparkSession, base: str) -> DataFrame:
-    from apronflow.models import regression as RG
-    return RG.fit_gbt(_training(spark, base))
+    from apronflow.models import boosting as BO
+    return BO.fit_gbt(_training(spark, base))
 
 
 def grid_search(spark: SparkSession, base: str) -> DataFrame:
@@ -379,18 +379,23 @@ def genetic_feature_selection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def importance_report(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models import boosting as BO
     from apronflow.models import linear_search as LS
-    from apronflow.models import regression as RG
     from apronflow.models import search as SE
     tr = _training(spark, base)
-    return SE.importance_report(RG.gbt_importances(tr), LS.genetic_feature_selection(tr, generations=20))
+    return SE.importance_report(BO.gbt_importances(tr), LS.genetic_feature_selection(tr))
 
 
 def backfill_state_runs(spark: SparkSession, base: str, start=None, end=None, target: str | None = None,
                         step_days: int = 4, lookback_days: int = 2) -> DataFrame:
-    """State runs of ``[start, end)`` built slice by slice into ``target``
-    (default: a fresh folder under the checkpoint root); running it twice
-    skips the finished slices."""
+    """State runs of ``[start, end)``; see ``backfill_state_runs_by_day``."""
+    return backfill_state_runs_by_day(spark, base, start, end, target, step_days, lookback_days).drop("day")
+
+
+def backfill_state_runs_by_day(spark: SparkSession, base: str, start=None, end=None, target: str | None = None,
+                               step_days: int = 1, lookback_days: int = 2) -> DataFrame:
+    """State runs of ``[start, end)``, built day by day into ``target`` (default: a
+    fresh folder under the checkpoint root); finished days are not built again."""
     import datetime as dt
     from apronflow.operators import backfill as BF
     from apronflow.operators.queues import assign_queues
@@ -399,7 +404,7 @@ def backfill_state_runs(spark: SparkSession, base: str, start=None, end=None, ta
     pos = S.positions(spark, base)
     bounds = pos.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
     if bounds["lo"] is None:
-        return spark.createDataFrame([], S.state_runs(spark, base).schema)
+        return S.state_runs(spark, base).withColumn("day", F.to_date("t"))
     data_lo = bounds["lo"].replace(tzinfo=dt.timezone.utc)
     data_hi = bounds["hi"].replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=1)
     start = start or data_lo.replace(hour=0, minute=0, second=0, microsecond=0)
@@ -411,10 +416,10 @@ def backfill_state_runs(spark: SparkSession, base: str, start=None, end=None, ta
         p = pos.filter((F.col("t") >= F.lit(lo)) & (F.col("t") < F.lit(hi))).select("t", "f_id", "x", "y", "gs")
         return assign_queues(tag_zones(p, zones))
 
-    for _ in range(2):
-        BF.backfill_state_runs(spark, points_between, target, start, end,
-                               dt.timedelta(days=step_days), dt.timedelta(days=lookback_days), (data_lo, data_hi))
-    return spark.read.parquet(target).drop("slice")
+    BF.backfill_state_runs(spark, points_between, target, start, end,
+                           dt.timedelta(days=step_days), dt.timedelta(days=lookback_days), (data_lo, data_hi))
+    return spark.read.parquet(target).filter((F.col("t") >= F.lit(start)) & (F.col("t") < F.lit(end))) \
+        .select("day", *BF.STATE_RUN_COLUMNS)
 
 
 def fit_boosted(spark: SparkSession, base: str, loss: str = "huber") -> DataFrame:
@@ -426,6 +431,7 @@ def evaluation_log(spark: SparkSession, base: str, path: str | None = None) -> s
     """Write evaluation records for the baselines' horizon matrix and the
     final linear and tree models (one record per test horizon) to a JSON-lines
     log; returns its path."""
+    from apronflow.models import boosting as BO
     from apronflow.models import regression as RG
     from apronflow.models.evaluation import append_eval_log, evaluate, with_log_tags
     from apronflow.session import stage_path
@@ -436,7 +442,7 @@ def evaluation_log(spark: SparkSession, base: str, path: str | None = None) -> s
                                   F.concat(F.lit("departures_h"), F.col("h_train").cast("string")),
                                   F.concat(F.lit("departures_h"), F.col("h_test").cast("string")),
                                   eval_type=F.lit("test")), path)
-    for name, fit in (("fit_huber", RG.fit_huber), ("fit_gbt", RG.fit_gbt)):
+    for name, fit in (("fit_huber", RG.fit_huber), ("fit_gbt", BO.fit_gbt)):
         scores = evaluate(fit(tr), by=["horizon"])
         append_eval_log(with_log_tags(scores, name, "departures_h30",
                                       F.concat(F.lit("departures_h"), F.col("horizon").cast("string")),

@@ -21,7 +21,7 @@ def dedupe_positions(raw: DataFrame, columns: list[str] | None = None) -> DataFr
     winner = F.min_by(F.struct(*others), F.struct("src_file", "line_no"))
     return (raw.groupBy("t", "f_id").agg(winner.alias("w"))
             .select(*[F.col(c) if c in ("t", "f_id") else F.col("w")[c].alias(c)
-                      for c in ["t", "f_id"] + others]))
+                      for c in dict.fromkeys([*wanted, "t", "f_id"])]))
 
 
 def with_utc_date(df: DataFrame, ts: str = "t", out: str = "date") -> DataFrame:

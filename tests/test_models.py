@@ -105,3 +105,20 @@ def test_leaderboard_reads_both_quote_styles(spark, tmp_path):
     rows = {(r["name"], r["h_train"], r["h_test"]): r["pct_120"]
             for r in leaderboard(read_eval_log(spark, str(path))).collect()}
     assert rows == {("huber", 30, 0): 60.0, ("mean", 30, 120): 30.0}
+
+
+def test_boosted_trees_follow_robust_losses(spark, training):
+    from apronflow.models import boosting as BO
+    few = ["n_dep", "depgnr"]
+    base = _mae(B.mean_baseline(training))
+    assert _mae(BO.fit_gbt(training, iterations=25, depth=3, features=few)) < base / 2
+    high = BO.fit_boosted(training, loss="quantile", trees=25, features=few).filter("dtype = 'TEST'")
+    spread = high.agg((F.max("y_hat") - F.min("y_hat")).alias("span"), F.avg((F.col("y") <= F.col("y_hat")).cast("int")).alias("share")).first()
+    assert spread["span"] > 200 and spread["share"] > 0.7
+
+
+def test_feedback_search_without_validation_rows_has_one_row(spark):
+    from apronflow.models.feedback import tune_feedback
+    rows = spark.createDataFrame([], "flt_sep_id string, horizon int, dtype string, t_predict timestamp, "
+                                     "t_taxi_end timestamp, y int, y_hat double")
+    assert tune_feedback(rows).count() == 1

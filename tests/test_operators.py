@@ -216,3 +216,19 @@ def test_nearest_target_matches_brute_force(spark):
         assert got.keys() == expect.keys()
         for k, (f2, d) in expect.items():
             assert got[k][0] == f2 and got[k][1] == pytest.approx(d)
+
+
+def test_track_with_a_single_run_has_a_null_dwell_map(spark):
+    from apronflow.operators.movements import zone_dwell_times
+    runs = spark.createDataFrame([("A_1", ["ramp"], None, "2024-03-01 00:00:00"), ("B_1", ["ramp"], None, "2024-03-01 00:00:00"),
+                                  ("B_1", [], None, "2024-03-01 00:01:00")],
+                                 "f_id_sep string, locs array<string>, queue array<string>, at string") \
+        .withColumn("t", F.to_timestamp("at"))
+    assert {r["f_id_sep"]: r["t_spent"] for r in zone_dwell_times(runs).collect()} == {"A_1": None, "B_1": {"ramp": 60}}
+
+
+def test_flights_without_plan_id_can_share_a_first_row(spark):
+    from apronflow.operators.quality import shared_flight_starts
+    rows = [(None, "K1", "a", 5), (None, "K1", "b", 5), (1, None, "c", 5), (1, "K1", "d", 5)]
+    got = shared_flight_starts(spark.createDataFrame(rows, "sfplid long, acid string, flt_sep_id string, flt_sep_first long"))
+    assert {(r["key_text"], r["n"]) for r in got.collect()} == {("a", 2), ("b", 2)}

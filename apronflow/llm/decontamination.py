@@ -6,7 +6,7 @@ item's if the two are alike, and of ``RADIUS + 1`` blocks of bits at least one m
 then be equal: the blocks find all fingerprints within the radius.  The shares of
 common shingles, each weighted by how often it occurs, then decide exactly.
 
-Windows that hold no shingle of any item have similarity zero and are not
+Stretches with fewer item shingles than the threshold takes are not
 fingerprinted.  Words are runs without ASCII white space, A-Z lower-cased; an
 item of fewer than five words is one shingle.  Null and empty texts and items
 match nothing.  Repeated documents and items each give their own rows.
@@ -66,14 +66,19 @@ class Passages:
         """Item, similarity, first word and number of words of the best window for each item found."""
         shingles, words = self.prints.word_windows(text, WIDTH)
         hits = np.flatnonzero(self.maybe[shingles & np.uint64(0xFFFFF)])
-        hits = hits[np.isin(shingles[hits], self.known)]
+        if len(hits):
+            at = np.minimum(np.searchsorted(self.known, shingles[hits]), len(self.known) - 1)
+            hits = hits[self.known[at] == shingles[hits]]
         out = []
         for m, (items, (prints, blocks)) in self.by_length.items() if len(hits) else ():
             n = max(1, m - WIDTH + 1)
             if n > len(shingles) or m < WIDTH and words != m:
                 continue
             best: dict[int, tuple[float, int]] = {}
+            needed = 2 * self.threshold / (1 + self.threshold) * n - 1e-6  # common shingles at the threshold
             for run in np.split(hits, np.flatnonzero(np.diff(hits) >= 2 * n) + 1):
+                if len(run) < needed:
+                    continue
                 low, high = max(0, run[0] - n + 1), min(len(shingles), run[-1] + n)
                 if high - low < n:
                     low = max(0, high - n)

@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apronflow.functions.intervals import explode_intervals, point_bucket
-from apronflow.operators.departures import DAY, runway_ends, track_identity
+from apronflow.operators.departures import runway_ends, track_identity
 from apronflow.operators.flights import eligible
 from apronflow.operators.forecasts import WEATHER_COLUMNS
 from apronflow.operators.runway_plans import RUNWAY_COLUMNS
@@ -39,21 +38,18 @@ def match_funnel(anchors: DataFrame, movements: DataFrame) -> DataFrame:
     """Anchors surviving each cumulative matching condition, anchors lost at
     each stage and survivors with two or more qualifying tracks."""
     m = track_identity(movements).select(
-        "callsign", "track_start", "type", "t_taxi", "rwy", point_bucket(F.col("track_start"), DAY).alias("_day_m"))
+        "callsign", "track_start", "type", "t_taxi", "rwy")
+    j = anchors.join(m, anchors["acid"] == m["callsign"], "left")
     has_anchor = F.col("t0_predict").isNotNull()
-    named = m.groupBy("callsign").agg(F.count("*").alias("n_tracks"))
-    in_range = explode_intervals(anchors.filter(has_anchor), "flt_sep_first", "flt_sep_last", DAY, "_day").join(
-        m, (F.col("acid") == F.col("callsign")) & (F.col("_day") == F.col("_day_m"))
-        & (F.col("track_start") >= F.col("flt_sep_first")) & (F.col("track_start") < F.col("flt_sep_last")))
-    c5 = F.col("type") == "dep"
+    c3 = has_anchor & F.col("callsign").isNotNull()
+    c4 = c3 & (F.col("track_start") >= F.col("flt_sep_first")) & (F.col("track_start") < F.col("flt_sep_last"))
+    c5 = c4 & (F.col("type") == "dep")
     c6 = c5 & F.col("t_taxi").isNotNull()
     c7 = c6 & F.coalesce(F.array_contains(runway_ends(F.col("rwy")), F.col("final_trwy")), F.lit(False))
-    matches = in_range.groupBy("flt_sep_id").agg(F.count("*").alias("q4"), *[
-        F.count_if(F.coalesce(c, F.lit(False))).alias(f"q{i}") for i, c in enumerate((c5, c6, c7), start=5)])
-    per = (anchors.join(named, F.col("acid") == F.col("callsign"), "left")
-           .select("flt_sep_id", has_anchor.cast("int").alias("q2"),
-                   F.when(has_anchor, F.coalesce("n_tracks", F.lit(0))).otherwise(0).alias("q3"))
-           .join(matches, "flt_sep_id", "left").fillna(0, ["q4", "q5", "q6", "q7"]))
+    conds = [c3, c4, c5, c6, c7]
+    per = j.groupBy("flt_sep_id").agg(
+        F.max(has_anchor.cast("int")).alias("q2"),
+        *[F.sum(F.coalesce(c, F.lit(False)).cast("int")).alias(f"q{i}") for i, c in enumerate(conds, start=3)])
     aggs = [F.count("*").alias("n1"), F.lit(0).alias("m1"),
             F.sum("q2").alias("n2"), F.lit(0).alias("m2")]
     for i in range(3, 8):

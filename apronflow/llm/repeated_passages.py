@@ -3,22 +3,26 @@
 To find all repeats of ``LENGTH`` bytes it is not needed to look at every position.
 Positions are sampled by a difference cover: residues such that any two places
 of the corpus have a common offset, shorter than the period, at which both are
-sampled.  Two equal strings therefore share a sampled suffix that still agrees on
-``CORE`` bytes.  Sampled suffixes get names, equal for equal prefixes; the names
-that repeat lead to longer prefixes, and in the end to single strings:
+sampled.  Two equal strings therefore hold sampled places at one common offset.
 
-1. prefixes of ``CORE`` bytes: a name that is unique ends the matter;
-2. all strings around a sampled place, as one: if that occurs again, each string
-   within does;
-3. where this leaves any place of a name open, the strings around all places of
-   that name, each by itself.
+The strings that hold a sampled place are told apart by ranges of that offset.  A
+range has two names: its ``core``, which all its strings contain, and its
+``whole``, which they cover together.
+
+1. A core that occurs once: none of the strings occurs again.
+2. A whole that occurs again: all of them do.
+3. Else the range is split and its parts are named, down to single strings.  Equal
+   wholes send one of them on, so copies of a passage cost no more than one.
+
+Only ranges that the edge of a repeated passage cuts get to the third case.
 
 Names are 64-bit fingerprints instead of sort ranks: only equality matters here,
 so suffixes need not be put in order.  Names are counted with partial sums and
 joined back, so a passage that many documents share is never gathered.
 
 Texts are UTF-8 bytes, null is empty.  Matches do not cross documents.  doc_id
-identifies a text; rows that repeat an id with the same text repeat its strings.
+identifies a text; rows that repeat an id with the same text repeat its strings,
+and without an id the text stands for itself.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apronflow.functions.shipping import ship_by_value
-from apronflow.llm.fingerprints import Fingerprints
+from apronflow.llm.fingerprints import Fingerprints, scramble
 from apronflow.llm.stages import stored
 
 LENGTH = 400
@@ -52,98 +56,118 @@ def difference_cover(q: int = ORDER) -> np.ndarray:
 
 
 COVER = difference_cover()
-CORE = LENGTH - len(COVER) + 1
-
-
-def _named(prints: Fingerprints, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return prints.spans(prints.prefix(data), starts, ends).view(np.int64)
-
-
-def _scan(docs: DataFrame, places, *columns: str) -> DataFrame:
-    """row, at and name of what ``places`` picks in each text: starts, ends and the place they stand for."""
-    def read(batches):
-        prints = Fingerprints()
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row, text, *more = (column[i].as_py() for column in batch.columns)
-                data = np.frombuffer((text or "").encode(), np.uint8)
-                at, starts, ends = places(len(data), *more)
-                if len(at):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), row)), pa.array(at.astype(np.int32)),
-                         pa.array(_named(prints, data, starts, ends))], ["row", "at", "name"])
+PERIOD = len(COVER)
+#: Offsets in a range, from step to step.
+WIDTHS = (PERIOD, ORDER + 1, 1)
+#: Names sent to Spark at a time.
+BATCH = 1 << 19
 
-    return docs.select("row", "text", *columns).mapInArrow(read, "row long, at int, name long")
 
+def _data(text: pa.StringScalar) -> np.ndarray:
+    return np.frombuffer(text.as_buffer() if text.is_valid else b"", np.uint8)
 
-def _again(found: DataFrame) -> DataFrame:
-    """The places whose name occurs elsewhere too."""
-    twice = found.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name")
-    return found.join(twice, "name")
 
+def _pack(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """One number for a sampled place and a range of offsets, both ends included."""
+    return (at << 20) + (low << 10) + high
 
-def _listed(places: DataFrame, column: str) -> DataFrame:
-    """One row per text; a text has no more places than bytes."""
-    return places.groupBy("row").agg(F.collect_list("at").alias(column))
 
+def _strings(n: int, ranges: np.ndarray):
+    """Place and range, and the offsets of the range whose strings lie within the text."""
+    at, low, high = ranges >> 20, (ranges >> 10) & 1023, ranges & 1023
+    return at, low, high, np.maximum(low, at + LENGTH - n), np.minimum(high, at)
 
-def _sampled(n: int):
-    at = np.flatnonzero(np.resize(COVER, max(0, n - CORE + 1)))
-    return at, at, at + CORE
 
+def _split(ranges: np.ndarray, width: int) -> np.ndarray:
+    at, low, high = (x[:, None] for x in (ranges >> 20, (ranges >> 10) & 1023, ranges & 1023))
+    start = low + np.arange(0, int((high - low).max(initial=0)) + 1, width)
+    return _pack(at, start, np.minimum(start + width - 1, high))[start <= high]
 
-def _around(n: int, near: list[int]):
-    at = np.array(near, np.int64)
-    at = at[(at >= len(COVER) - 1) & (at + LENGTH <= n)]
-    return at, at - len(COVER) + 1, at + LENGTH
 
-
-def _covered(n: int, at: list[int] | None) -> np.ndarray:
-    """Marks the strings, by their start, that hold a sampled place at its offset."""
-    marks = np.zeros(n + 1, np.int64)
-    if at:
-        np.add.at(marks, np.maximum(np.array(at) - len(COVER) + 1, 0), 1)
-        np.add.at(marks, np.array(at) + 1, -1)
-    return np.cumsum(marks)[:max(0, n - LENGTH + 1)] > 0
-
-
-def _each(n: int, still_open: list[int]):
-    at = np.flatnonzero(_covered(n, still_open))
-    return at, at, at + LENGTH
-
-
-def _cut(text: str | None, decided: list[int] | None, single: list[int] | None) -> tuple[int, int, int, bytes]:
-    data = (text or "").encode()
-    starts = _covered(len(data), decided)
-    starts[np.array(single or [], np.int64)] = True
+def _named(docs: DataFrame, width: int) -> DataFrame:
+    """row, range, core and whole: for all sampled places, or for the parts of the ranges in ``open``."""
+    def read(batches):
+        prints = Fingerprints()
+        for batch in batches:
+            found, size = [], 0
+            for i in range(batch.num_rows):
+                data = _data(batch.column(1)[i])
+                if len(data) >= LENGTH:
+                    if width == PERIOD:
+                        at = np.flatnonzero(np.resize(COVER, len(data)))
+                        ranges = _pack(at, 0, PERIOD - 1)
+                    else:
+                        ranges = _split(batch.column(2)[i].values.to_numpy(), width)
+                    at, low, high, first, last = _strings(len(data), ranges)
+                    inside = first <= last
+                    at, low, high, first, last = (x[inside] for x in (at, low, high, first, last))
+                    prefix = prints.prefix(data)
+                    core = prints.spans(prefix, at - low, at - high + LENGTH) ^ scramble(low.astype(np.uint64))
+                    whole = prints.spans(prefix, at - last, at - first + LENGTH) ^ scramble(_pack(first, last, 0).astype(np.uint64))
+                    found.append((np.full(len(at), batch.column(0)[i].as_py()), ranges[inside], core.view(np.int64), whole.view(np.int64)))
+                    size += len(at)
+                if found and (size > BATCH or i == batch.num_rows - 1):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
+                                                     ["row", "range", "core", "whole"])
+                    found, size = [], 0
+
+    return docs.mapInArrow(read, "row long, range long, core long, whole long")
+
+
+def _by_text(ranges: DataFrame) -> DataFrame:
+    """One row per text; a text has fewer places than bytes."""
+    return ranges.groupBy("row").agg(F.collect_list("range").alias("ranges"))
+
+
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """row and range of all strings that occur again, for texts (row, text)."""
+    found, texts = [], docs
+    for width in WIDTHS:
+        names = _named(texts, width)
+        cores = (names.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
+                 .filter("n > 1").select("core", "mixed"))
+        again = stored(names.join(cores, "core"), "again")
+        found.append(again.filter("NOT mixed").select("row", "range"))
+        if width > 1:
+            mixed = again.filter("mixed")
+            wholes = stored(mixed.groupBy("core", "whole").agg(
+                F.count("*").alias("n"), F.min(F.struct("row", "range")).alias("one")), "wholes")
+            found.append(mixed.join(wholes.filter("n > 1"), ["core", "whole"], "left_semi").select("row", "range"))
+            texts = docs.join(_by_text(wholes.select("one.*")), "row")
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def _cut(data: np.ndarray, ranges: np.ndarray) -> tuple[int, int, int, bytes]:
+    """Bytes, bytes removed, runs removed and what is left."""
+    _, _, _, first, last = _strings(len(data), ranges)
+    at = ranges >> 20
     marks = np.zeros(len(data) + 1, np.int64)
-    at = np.flatnonzero(starts)
-    marks[at] += 1
-    marks[at + LENGTH] -= 1
+    np.add.at(marks, at - last, 1)
+    np.add.at(marks, at - first + LENGTH, -1)
     gone = np.cumsum(marks)[:-1] > 0
     spans = int(gone[:1].sum() + (np.diff(gone.astype(np.int8)) == 1).sum())
-    return len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()
+    return len(data), int(gone.sum()), spans, data[~gone].tobytes()
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and the remaining bytes of every row."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("row"), "text")
-    near = stored(_again(_scan(rows, _sampled)), "near")
-    decided = stored(_again(_scan(rows.join(_listed(near, "near"), "row"), _around, "near")).select("row", "at"), "decided")
-    names = near.join(decided, ["row", "at"], "left_anti").select("name").distinct()
-    still_open = rows.join(_listed(near.join(names, "name"), "still_open"), "row")
-    single = _again(_scan(still_open, _each, "still_open"))
-    found = (rows.join(_listed(decided, "decided"), "row", "left")
-             .join(stored(_listed(single, "single"), "single"), "row", "left"))
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(F.coalesce(doc_id, F.xxhash64("text")).alias("row"), doc_id.alias("doc_id"), "text")
+    found = _by_text(repeated_ranges(rows.select("row", "text")))
 
     def cut(batches):
+        none = np.empty(0, np.int64)
         for batch in batches:
-            out = [_cut(*(column[i].as_py() for column in batch.columns[1:])) for i in range(batch.num_rows)]
+            out = [_cut(_data(text), ranges.values.to_numpy() if ranges.is_valid else none)
+                   for text, ranges in zip(batch.column(1), batch.column(2))]
             counts = [pa.array([x[k] for x in out], pa.int64()) for k in range(3)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *counts, pa.array([x[3] for x in out], pa.binary())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return found.select("row", "text", "decided", "single").mapInArrow(
+    return rows.join(found, "row", "left").select("doc_id", "text", "ranges").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

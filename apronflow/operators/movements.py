@@ -116,6 +116,27 @@ def tag_outer_ramp(runs: DataFrame) -> DataFrame:
                            .otherwise(F.col("locs")))
 
 
+def taxi_routes(runs: DataFrame, movements: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """How often arrivals and departures take each sequence of taxiways, and their mean taxi time.
+
+    A track adds a taxiway to its route whenever it enters it while taxiing.  Only
+    these entries are gathered per track, in time order."""
+    tracks = movements.filter(F.col("type").isin("arr", "dep"))
+    taxiing = runs.join(tracks.select("f_id_sep", "t_taxi_start", "t_taxi_end"), "f_id_sep").filter(
+        "t >= t_taxi_start AND t < t_taxi_end")
+    none = F.array().cast("array<string>")
+    visits = with_neighbour(
+        taxiing.select("f_id_sep", F.unix_seconds("t").alias("ts"),
+                       F.filter(F.coalesce("locs", none), lambda l: l.startswith("twy_")).alias("twys")),
+        ["f_id_sep"], "ts", ["twys"], "previous", "p_", bucket_seconds)
+    entered = visits.select("f_id_sep", "ts", F.array_sort(F.array_except("twys", F.coalesce("p_twys", none))).alias("new"))
+    routes = entered.filter(F.size("new") > 0).groupBy("f_id_sep").agg(F.array_join(F.flatten(F.transform(
+        F.array_sort(F.collect_list(F.struct("ts", "new"))), lambda x: x["new"])), " > ").alias("route"))
+    return (tracks.join(routes, "f_id_sep", "left")
+            .groupBy("type", "rwy", F.coalesce("route", F.lit("")).alias("route"))
+            .agg(F.count("*").alias("n_tracks"), F.avg("t_taxi").alias("mean_taxi_s")))
+
+
 def mean_taxi_out_by_runway(movements: DataFrame) -> DataFrame:
     """Departure count and mean taxi-out seconds per runway (NULL runway kept)."""
     return (movements.filter((F.col("type") == "dep") & F.col("t_taxi").isNotNull())

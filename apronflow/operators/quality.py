@@ -131,6 +131,31 @@ def duplicate_keys_of(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
             .select(F.lit(table).alias("table"), "key_text", "n"))
 
 
+def diff_tables(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """What changed from table ``a`` to ``b``: ``key_text, status, columns``, one row per key that differs.
+
+    NULL equals NULL, in keys too.  A key that either side holds more than once is
+    'repeated', as its rows cannot be paired.  Both sides are counted in one
+    aggregate by key, so neither is joined."""
+    values = sorted(c for c in b.columns if c not in keys)
+    sides = a.select(*keys, *values, F.lit("a").alias("_side")).unionByName(
+        b.select(*keys, *values, F.lit("b").alias("_side")))
+    on = lambda side: F.col("_side") == side
+    both = sides.groupBy(*keys).agg(*[
+        f for side in "ab" for f in (
+            F.count_if(on(side)).alias(f"_n{side}"),
+            F.first(F.when(on(side), F.struct(*values)), ignorenulls=True).alias(f"_{side}"))])
+    differs = F.filter(F.array(*[F.when(~F.col(f"_a.{c}").eqNullSafe(F.col(f"_b.{c}")), F.lit(c)) for c in values]),
+                       lambda c: c.isNotNull())
+    status = (F.when((F.col("_na") > 1) | (F.col("_nb") > 1), "repeated").when(F.col("_na") == 0, "added")
+              .when(F.col("_nb") == 0, "removed").when(F.size(differs) > 0, "changed"))
+    return (both.select(key_text([_as_text(both, c) for c in keys]).alias("key_text"), status.alias("status"),
+                        differs.alias("columns"))
+            .filter("status IS NOT NULL")
+            .withColumn("columns", F.when(F.col("status") == "changed", F.col("columns"))
+                        .otherwise(F.array().cast("array<string>"))))
+
+
 def shared_flight_starts(versions: DataFrame) -> DataFrame:
     """Flights of one plan that share their first row with another flight."""
     f = versions.select("sfplid", "acid", "flt_sep_id", "flt_sep_first").distinct()

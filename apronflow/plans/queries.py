@@ -20,6 +20,7 @@ from apronflow.operators.queues import THRESHOLD_PATTERN
 from apronflow.plans import flights as FL
 from apronflow.plans import surface as S
 from apronflow.plans.departures import DepartureStages, forecasts, runway_plans
+from apronflow.session import materialize
 from apronflow.sources.flight_log import rejected_line_counts
 from apronflow.sources.positions import snapshot_at
 from apronflow.sources.tables import read_table
@@ -87,6 +88,10 @@ def mean_taxi_out_by_runway(spark: SparkSession, base: str) -> DataFrame:
     return S.taxi_out_by_runway(spark, base)
 
 
+def taxi_routes(spark: SparkSession, base: str) -> DataFrame:
+    return S.routes(spark, base)
+
+
 def movement_census(spark: SparkSession, base: str) -> DataFrame:
     return Q.movement_census(S.movement_classes(spark, base))
 
@@ -118,6 +123,16 @@ def build_flight_versions(spark: SparkSession, base: str) -> DataFrame:
     return FL.flight_versions(spark, base)
 
 
+def diff_tables(spark: SparkSession, base: str) -> DataFrame:
+    return FL.newest_delivery_changes(spark, base)
+
+
+def predict_open_departures(spark: SparkSession, base: str) -> DataFrame:
+    from apronflow.models.open_departures import predict_open_departures as predict
+    return predict(materialize(FL.clean_log(spark, base)), FL.aircraft_types(spark, base),
+                   read_table(spark, base, "departure_history"))
+
+
 def departure_anchors_job(spark: SparkSession, base: str) -> DataFrame:
     return departure_anchors(FL.flight_versions(spark, base))
 

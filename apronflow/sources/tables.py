@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 
-SCHEMAS: dict[str, T.StructType] = {
+SCHEMAS: dict[str, T.StructType | str] = {
     "positions": T.StructType([
         T.StructField("t", T.TimestampType()),
         T.StructField("trk", T.LongType()),
@@ -78,6 +78,14 @@ SCHEMAS: dict[str, T.StructType] = {
         + [T.StructField(c, T.StringType())
            for c in ("plr1", "plr2", "ptr1", "ptr2", "alr1", "alr2", "atr1", "atr2")]
     ),
+    "departure_history": """
+        flight_id long, horizon int, t_predict timestamp, t_taxi_start timestamp, t_taxi_end timestamp, t_taxi int,
+        s_missed_rwy long, s_missed_red_zone long, trwy string, actype string, depgnr string, sid string,
+        center_crossing string, n_civil long, n_dep long, n_arr long, wtc string, rvr5000_1000 long, rvr1500_300 long,
+        rvr550_200 long, rvr350 long, wind_dir long, wind_dir_std long, wind_spd long, wind_spd_std long,
+        wind_stoten long, temp long, dew long, snow long, snow_heavy long, rain_cool long, cb long, lightning long,
+        rvr5000_2000 long, rvrcat string, plr1 string, plr2 string, ptr1 string, ptr2 string, alr1 string, alr2 string,
+        atr1 string, atr2 string""",
 }
 
 

@@ -282,7 +282,6 @@ def error_distribution(spark: SparkSession, base: str) -> DataFrame:
 def _scored_with_times(st: DepartureStages, horizon: int = 30) -> DataFrame:
     """Back-off predictions of one horizon with their prediction and taxi-end
     times; materialized because the feedback jobs read them many times."""
-    from apronflow.session import materialize
     scored = B.backoff_means(st.training).filter(F.col("horizon") == horizon)
     times = st.departures.select("flt_sep_id", "horizon", "t_predict", "t_taxi_end")
     return materialize(scored.join(times, ["flt_sep_id", "horizon"]))
@@ -304,7 +303,6 @@ def tune_feedback(spark: SparkSession, base: str) -> DataFrame:
 # Features and models ---------------------------------------------------------
 
 def _training(spark: SparkSession, base: str) -> DataFrame:
-    from apronflow.session import materialize
     return materialize(DepartureStages(spark, base).training)
 
 

@@ -111,8 +111,3 @@ def select_by_role(df: DataFrame, roles: ColumnRoles = ROLES) -> DataFrame:
 def build_training_set(departures: DataFrame, roles: ColumnRoles = ROLES) -> DataFrame:
     d = extend_runway(modelling_cohort(departures))
     return select_by_role(chronological_split(d), roles)
-
-
-def write_training_sets(training: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Export one dataset per horizon (``horizon=<h>`` folders)."""
-    training.write.mode("overwrite").partitionBy("horizon").format(fmt).option("header", "true").save(path)

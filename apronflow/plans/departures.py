@@ -30,11 +30,13 @@ def runway_plans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 class DepartureStages:
-    """Lazily built, materialized stages of the departures pipeline."""
+    """Lazily built, materialized stages of the departures pipeline.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    Stages that are already stored can be given by name; they are not built again."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, **stored: DataFrame):
         self.spark, self.base_dir = spark, base_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = stored
 
     def _get(self, name, build):
         if name not in self._cache:
@@ -81,11 +83,13 @@ class DepartureStages:
 
     @property
     def weather(self) -> DataFrame:
-        return self._get("weather", lambda: D.latest_weather(self.probes, forecasts(self.spark, self.base_dir)))
+        return self._get("weather", lambda: D.latest_weather(
+            self.probes, self._get("forecasts", lambda: forecasts(self.spark, self.base_dir))))
 
     @property
     def runway(self) -> DataFrame:
-        return self._get("runway", lambda: D.latest_runway_plan(self.probes, runway_plans(self.spark, self.base_dir)))
+        return self._get("runway", lambda: D.latest_runway_plan(
+            self.probes, self._get("runway_plans", lambda: runway_plans(self.spark, self.base_dir))))
 
     @property
     def departures(self) -> DataFrame:

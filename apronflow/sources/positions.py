@@ -24,21 +24,6 @@ def dedupe_positions(raw: DataFrame, columns: list[str] | None = None) -> DataFr
                       for c in dict.fromkeys([*wanted, "t", "f_id"])]))
 
 
-def with_utc_date(df: DataFrame, ts: str = "t", out: str = "date") -> DataFrame:
-    return df.withColumn(out, F.to_date(F.col(ts)))
-
-
-def write_positions(positions: DataFrame, path: str) -> None:
-    """Write the position table partitioned by UTC date.
-
-    Dynamic partition overwrite makes a re-run replace the dates it covers
-    instead of appending to them.
-    """
-    (with_utc_date(positions).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
-
-
 def snapshot_at(positions: DataFrame, t, f_id: str | None = None) -> DataFrame:
     """All targets at one instant, or one callsign's report then.
 

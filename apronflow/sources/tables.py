@@ -96,16 +96,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``base_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-
-
-class Tables:
-    """Lazy access to the raw tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)

@@ -17,15 +17,16 @@ from apronflow.operators import movements as MV
 from apronflow.operators import quality as Q
 from apronflow.operators.flights import departure_anchors
 from apronflow.operators.queues import THRESHOLD_PATTERN
+from apronflow.operators.training import build_training_set as training_set
 from apronflow.plans import flights as FL
 from apronflow.plans import surface as S
 from apronflow.plans.departures import DepartureStages, forecasts, runway_plans
-from apronflow.session import materialize
+from apronflow.session import materialize, stage_path
 from apronflow.sources.flight_log import rejected_line_counts
 from apronflow.sources.positions import snapshot_at
 from apronflow.sources.tables import read_table
 from apronflow.sources.zones import load_zone_catalogue, polyline_segments, polylines_to_zones
-from apronflow.functions.calendar import HOME_ZONE
+from apronflow.functions.calendar import HOME_ZONE, local_calendar
 
 
 # Sources -------------------------------------------------------------------
@@ -364,6 +365,14 @@ def top_trials(spark: SparkSession, base: str) -> DataFrame:
     return SE.top_trials(SE.grid_search(_training(spark, base)))
 
 
+def search_pipelines(spark: SparkSession, base: str) -> DataFrame:
+    """The best pipeline for past departures and its predictions for their newest part."""
+    from apronflow.models.pipeline_search import search_pipelines as search
+    history = read_table(spark, base, "departure_history").dropDuplicates(["flight_id", "horizon"])
+    training = training_set(local_calendar(history.withColumnRenamed("flight_id", "flt_sep_id"), "t_predict"))
+    return search(training, stage_path(spark, "pipeline_search")).withColumnRenamed("flt_sep_id", "flight_id")
+
+
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
     from apronflow.models import search as SE
     return SE.compare_models(_training(spark, base))

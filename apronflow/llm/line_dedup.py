@@ -1,15 +1,17 @@
 """Boilerplate removal by how common a line is within its own site.
 
 A line goes when the share of the host's pages that contain it exceeds a ratio.
-Pages are counted per (host, line fingerprint) with partial sums in each task, so
-a host with a third of all pages costs no more than others.  By definition a
+Exact copies of a text are one page: a text stored many times says nothing about
+its lines, and none of its copies may lose them for it.  Pages are counted per
+(host, line fingerprint) with partial sums in each task, so a host with a third
+of all pages costs no more than others.  By definition a
 host has at most ``lines per page / ratio`` boilerplate lines; they are joined
 to its pages as one short list, and the texts are never split over rows and put
 together again.
 
 A null text stays null and an empty one empty.  Pages without a host form one
-host of their own.  Every row counts as a page, repeated rows too.  Blank lines
-are kept.  Columns of the input come back unchanged but for the text.
+host of their own.  Blank lines are kept.  Columns of the input come back
+unchanged but for the text, repeated rows too.
 """
 
 from __future__ import annotations
@@ -34,9 +36,11 @@ def boilerplate(pages: DataFrame, host: Column, text: Column, max_ratio: float =
     """host and ``common``, the fingerprints of its boilerplate lines; hosts without any have no row."""
     lines = F.array_distinct(F.transform(
         F.filter(_lines(text), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line)))
-    counts = (pages.select(host.alias("host"), F.explode(lines).alias("line"))
+    distinct = (pages.select(host.alias("host"), F.xxhash64(text).alias("copy"), lines.alias("lines"))
+                .dropDuplicates(["host", "copy"]))
+    counts = (distinct.select("host", F.explode("lines").alias("line"))
               .groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages))
-    totals = pages.groupBy(host.alias("of")).agg(F.count("*").alias("pages"))
+    totals = distinct.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("pages"))
     return (counts.join(totals, F.col("host").eqNullSafe(F.col("of")))
             .filter(F.col("n") > max_ratio * F.col("pages"))
             .groupBy("host").agg(F.collect_list("line").alias("common")))

@@ -100,6 +100,17 @@ def test_lines_go_by_their_share_within_a_host(spark):
     assert got[30] is None and got[31] == "" and len(got) == len(rows)
 
 
+def test_copies_of_a_text_are_one_page_of_their_host(spark):
+    rows = [(i, f"menu\nown {i}", "a") for i in range(20)] + [(20 + i, "menu\ncopied\ntext", "a") for i in range(10)]
+    rows += [(30 + i, f"often\nown {i}" if i < 5 else f"own {i}", "b") for i in range(40)]
+    rows += [(70 + i, "copied", "b") for i in range(20)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got[0] == "own 0" and all(got[i] == "copied\ntext" for i in range(20, 30))
+    assert got[30] == "own 0" and got[70] == "copied"  # 5 of 41 pages, not of 60
+    assert len(got) == len(rows)
+
+
 def test_near_duplicates_equal_all_pairs(docs, spark):
     sets = {}
     for doc, text in texts(docs).items():

@@ -6,10 +6,13 @@ item's if the two are alike, and of ``RADIUS + 1`` blocks of bits at least one m
 then be equal: the blocks find all fingerprints within the radius.  The shares of
 common shingles, each weighted by how often it occurs, then decide exactly.
 
+A text shorter than the item is one window as a whole.  It is compared with every
+item that shares enough shingles with it, without fingerprints.  An item of fewer
+than five words is one shingle, looked up among the windows of its own length.
+
 Stretches with fewer item shingles than the threshold takes are not
-fingerprinted.  Words are runs without ASCII white space, A-Z lower-cased; an
-item of fewer than five words is one shingle.  Null and empty texts and items
-match nothing.  Repeated documents and items each give their own rows.
+fingerprinted.  Words are runs without ASCII white space, A-Z lower-cased.  Null
+and empty texts and items match nothing.  Repeated documents and items each give their own rows.
 
 The items are read in blocks of ``ITEMS`` that travel with the tasks; a longer
 list costs another look at the texts for each block.
@@ -39,16 +42,24 @@ class Passages:
     def __init__(self, items: list[tuple[int, str]], threshold: float):
         self.prints, self.threshold = Fingerprints(), threshold
         by_length: dict[int, list] = {}
+        self.short: dict[int, dict[int, list]] = {}  # number of words, fingerprint, items
         for item, text in items:
             shingles, words = self.prints.word_windows(text, WIDTH)
-            if words:
+            if words >= WIDTH:
                 by_length.setdefault(words, []).append((item, shingles))
+            elif words:
+                self.short.setdefault(words, {}).setdefault(int(shingles[0]), []).append(item)
         edges = np.linspace(0, 64, RADIUS + 2).astype(int)
         self.blocks = [(np.uint64(a), np.uint64((1 << int(b - a)) - 1)) for a, b in zip(edges, edges[1:])]
         self.by_length = {m: (found, self._blocks(np.concatenate([self._simhash(s, len(s)) for _, s in found])))
                           for m, found in by_length.items()}
-        known = [s for found in by_length.values() for _, s in found]
-        self.known = np.unique(np.concatenate(known)) if known else np.empty(0, np.uint64)
+        self.items = [x for found in by_length.values() for x in found]
+        self.sizes = np.array([len(s) for _, s in self.items], np.int64)
+        every = np.concatenate([np.empty(0, np.uint64), *[s for _, s in self.items]])
+        order = np.argsort(every)
+        self.owners = np.repeat(np.arange(len(self.items)), self.sizes)[order]  # of known[k]: from first[k] to first[k + 1]
+        self.known, first = np.unique(every[order], return_index=True)
+        self.first = np.append(first, len(every))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known & np.uint64(0xFFFFF)] = True
 
@@ -66,13 +77,15 @@ class Passages:
         """Item, similarity, first word and number of words of the best window for each item found."""
         shingles, words = self.prints.word_windows(text, WIDTH)
         hits = np.flatnonzero(self.maybe[shingles & np.uint64(0xFFFFF)])
+        out = self._short_items(text) if self.short else []
         if len(hits):
             at = np.minimum(np.searchsorted(self.known, shingles[hits]), len(self.known) - 1)
-            hits = hits[self.known[at] == shingles[hits]]
-        out = []
+            same = self.known[at] == shingles[hits]
+            hits = hits[same]
+            out += [(item, alike, 0, words) for item, alike in self._longer_items(shingles, at[same])]
         for m, (items, (prints, blocks)) in self.by_length.items() if len(hits) else ():
-            n = max(1, m - WIDTH + 1)
-            if n > len(shingles) or m < WIDTH and words != m:
+            n = m - WIDTH + 1
+            if n > len(shingles):
                 continue
             best: dict[int, tuple[float, int]] = {}
             needed = 2 * self.threshold / (1 + self.threshold) * n - 1e-6  # common shingles at the threshold
@@ -95,6 +108,27 @@ class Passages:
             out += [(items[k][0], alike, at, m) for k, (alike, at) in best.items()]
         return out
 
+    def _short_items(self, text: str | None) -> list[tuple[int, float, int, int]]:
+        """The first place of each item of fewer than WIDTH words."""
+        out = []
+        for m, found in self.short.items():
+            windows, _ = self.prints.word_windows(text, m)
+            keys = np.array(sorted(found), np.uint64)
+            at = np.minimum(np.searchsorted(keys, windows), len(keys) - 1)
+            places = np.flatnonzero(keys[at] == windows)
+            which, first = np.unique(at[places], return_index=True)
+            out += [(item, 1.0, int(places[i]), m) for k, i in zip(which, first) for item in found[int(keys[k])]]
+        return out
+
+    def _longer_items(self, shingles: np.ndarray, known: np.ndarray) -> list[tuple[int, float]]:
+        """Items with more shingles than the text that are like all of it; ``known`` has the places of its item shingles."""
+        if len(known) < self.threshold * (len(shingles) + 1) - 1e-6:
+            return []
+        common = np.bincount(np.concatenate([self.owners[self.first[k]:self.first[k + 1]] for k in known]), minlength=len(self.items))
+        maybe = np.flatnonzero((self.sizes > len(shingles)) & (common >= self.threshold * self.sizes - 1e-6))
+        alike = [(self.items[k][0], similarity(shingles, self.items[k][1])) for k in maybe]
+        return [x for x in alike if x[1] >= self.threshold]
+
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity: common over all occurrences."""

@@ -146,6 +146,28 @@ def test_benchmark_passages_are_found_within_texts(spark):
     assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {2, 5, 6, 7}
 
 
+def test_a_text_shorter_than_the_benchmark_item_is_compared_whole(spark):
+    words = prose(25, 40).split()
+    rows = [(i, " ".join(words[:40 - i])) for i in range(12)] + [(20, " ".join(words[2:])), (21, " ".join(words[:4]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(words)), (1, prose(26, 40))], "item_id long, text string")
+    found = {r["doc_id"]: (r["item_id"], round(r["similarity"], 6), r["first_word"], r["n_words"])
+             for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert found == {i: (0, round((36 - i) / 36, 6), 0, 40 - i) for i in range(8)} | {20: (0, round(34 / 36, 6), 0, 38)}
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {8, 9, 10, 11, 21}
+
+
+def test_benchmark_items_of_few_words_are_found_within_texts(spark):
+    items = [(0, "Only three words"), (1, "only three words"), (2, "single"), (3, "four words in all")]
+    rows = [(0, prose(27, 30) + " only THREE\nwords " + prose(28, 9) + " only three words"), (1, "three words"),
+            (2, "a single one"), (3, "words in all"), (4, "four words in all"), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {tuple(r) for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert found == {(0, 0, 1.0, 30, 3), (0, 1, 1.0, 30, 3), (2, 2, 1.0, 1, 1), (4, 3, 1.0, 0, 4)}
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {1, 3, 5, 6}
+
+
 def test_repeated_strings_are_cut_wherever_they_start(docs):
     length, seen, want = repeated_passages.LENGTH, Counter(), {}
     raw = {d: (t or "").encode() for d, t in texts(docs).items()}

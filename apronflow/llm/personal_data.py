@@ -5,8 +5,10 @@ the pattern gives the matches; their running lengths are the offsets.  So spans
 come from built-in functions alone, within one row, without a shuffle.
 
 E-mail and IP addresses, cards and phone numbers with a country code are sure:
-context only raises their score.  Account numbers (IBAN) need their mod-97
-checksum.  Phone numbers without a country code are spans only with a telling word
+context only raises their score.  Account numbers (IBAN) have the length that
+their country prescribes, so that words after them do not count, and need their
+mod-97 checksum.  Each place where one may begin is tried, also within a
+candidate that fails.  Phone numbers without a country code are spans only with a telling word
 shortly before.
 
 Offsets count code points, the end is exclusive.  A null text is an empty one.
@@ -18,16 +20,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NAME = "[A-Za-z0-9._%+-]"
+#: Length of an account number to the countries that prescribe it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_BY_COUNTRY = "|".join(
+    rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
+_LISTED = "|".join(IBAN_COUNTRIES.values()).replace(" ", "|")
 #: Kind to its pattern.  Possessive groups keep long runs off the regex engine's
 #: stack.  The guard before the address lets a match begin at the
 #: start of a run or right after the last match only; the spans are the same as
-#: without it, but no run is scanned again from each of its characters.
+#: without it, but no run is scanned again from each of its characters.  The account
+#: number is looked at ahead and only its first letter taken, so a candidate that
+#: fails hides no other; country codes not listed may have any length.
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_NAME})){_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b",
+    "iban": rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_BY_COUNTRY}|(?!{_LISTED})[A-Z0-9]{{4}}(?: ?[A-Z0-9]){{11,30}})\b))[A-Z]",
     "local_phone": r"(?<![0-9+(])\(?0?[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9])",
 }
 BASE = ("email", "ip", "card", "phone")
@@ -79,14 +94,15 @@ def _confirmed(kind: str, match: Column) -> Column:
 
 def spans_of(kind: str, text: Column) -> Column:
     """array<struct<kind,start,end,score>> of the confirmed spans of one kind, in text order."""
-    pattern = F.lit(PATTERNS[kind])
+    pattern, ahead = F.lit(PATTERNS[kind]), kind == "iban"
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
-    found = F.zip_with(F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, pattern, F.lit(0)),
+    found = F.zip_with(F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, pattern, F.lit(int(ahead))),
                        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    taken = lambda match: F.lit(1) if ahead else F.coalesce(F.char_length(match), F.lit(0))
     start = F.aggregate(
         found, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,gap:string,match:string>>").alias("out")),
         lambda so_far, x: F.struct(
-            (so_far["at"] + F.char_length(x["gap"]) + F.coalesce(F.char_length(x["match"]), F.lit(0))).alias("at"),
+            (so_far["at"] + F.char_length(x["gap"]) + taken(x["match"])).alias("at"),
             F.when(x["match"].isNull(), so_far["out"]).otherwise(F.concat(so_far["out"], F.array(F.struct(
                 (so_far["at"] + F.char_length(x["gap"])).alias("start"), F.right(x["gap"], F.lit(CONTEXT)).alias("gap"),
                 x["match"].alias("match"))))).alias("out")),
@@ -101,11 +117,13 @@ def spans_of(kind: str, text: Column) -> Column:
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The id and one array of spans for each kind; a further kind gives way to a base span it touches."""
+    """The id and one array of spans for each kind; a further kind gives way to a base span it touches
+    and to a span of its own kind that it begins in."""
     rows = docs.select(id_column, F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
     rows = rows.select(id_column, *[spans_of(kind, F.col("_text")).alias(kind) for kind in PATTERNS])
     base = F.concat(*BASE)
-    free = lambda kind: F.filter(kind, lambda x: ~F.exists("_base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+    free = lambda kind: F.filter(kind, lambda x: ~F.exists("_base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+                                 & ~F.exists(kind, lambda b: (b["start"] < x["start"]) & (x["start"] < b["end"])))
     more = [kind for kind in PATTERNS if kind not in BASE]
     return (rows.withColumn("_base", base)
             .select(id_column, *BASE, *[free(kind).alias(kind) for kind in more]))

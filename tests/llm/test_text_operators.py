@@ -198,6 +198,17 @@ def test_personal_data_spans(spark):
                    3: [("phone", 5, 24), ("local_phone", 33, 44)], 4: [("iban", 0, 27)], 5: [], 6: []}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # The usual sample numbers, in made-up sentences.
+    german, british, french = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606"
+    rows = [(1, f"IBAN {german} BIC COBADEFFXXX"), (2, f"{british} 2024 {french} OR {german}"), (3, f"REF AB12 3456 {german} EUR"),
+            (4, german[:-1] + "1 BIC"), (5, german + "7"), (6, f"DE12 {british}")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = dict(rows)
+    got = {r["doc_id"]: [text[r["doc_id"]][s["start"]:s["end"]] for s in r["iban"]] for r in found.collect()}
+    assert got == {1: [german], 2: [british, french, german], 3: [german], 4: [], 5: [], 6: [british]}
+
+
 def test_language_and_toxicity_generalise_to_held_out_documents(spark):
     # Invented words; "grub" marks the toxic texts.
     rng = random.Random(3)

@@ -23,8 +23,8 @@ from apronflow.llm.stages import stored
 
 #: A line on more than this share of a host's pages is boilerplate ...
 MAX_RATIO = 0.1
-#: ... if at least this many pages have it: on a host of three pages any line would qualify.
-MIN_PAGES = 5
+#: ... if at least this many pages have it: on a host of a few pages a line of one page is over the ratio too.
+MIN_PAGES = 2
 
 
 def _lines(text: Column) -> Column:

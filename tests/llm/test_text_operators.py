@@ -96,7 +96,7 @@ def test_lines_go_by_their_share_within_a_host(spark):
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert got[0] == "own 0\n\nrare" and got[5] == "own 5"
-    assert got[20] == "menu\nother"  # three pages are too few
+    assert got[20] == "menu\nother"  # three copies are one page
     assert got[30] is None and got[31] == "" and len(got) == len(rows)
 
 
@@ -111,6 +111,13 @@ def test_copies_of_a_text_are_one_page_of_their_host(spark):
     assert len(got) == len(rows)
 
 
+def test_lines_of_small_hosts_go_by_the_same_share(spark):
+    rows = [(10 * n + i, f"menu\nown {i}", f"{n} pages") for n in (1, 2, 4) for i in range(n)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {10: "menu\nown 0"} | {10 * n + i: f"own {i}" for n in (2, 4) for i in range(n)}
+
+
 def test_near_duplicates_equal_all_pairs(docs, spark):
     sets = {}
     for doc, text in texts(docs).items():

@@ -5,9 +5,9 @@ to the latest earlier full response with the same canonical URL; its validators
 must agree with that response's, and only the headers that a not-modified answer
 may carry replace the stored ones.
 
-The as-of join looks within one day of one URL first.  Per URL and day only the
-last response goes on to later days, so a URL that is fetched all day long never
-meets in one task with its whole history.  Payloads join last, by record id.
+The as-of join looks within one hour of one URL first.  Per URL and hour only the
+last response goes on to later hours, so a URL that is fetched all day long never
+meets in one task with its whole day or history.  Payloads join last, by record id.
 
 Records: record_id, record_type ('response' or 'revisit'), url, fetched_at,
 headers (lower-case names), payload.  Each revisit gives one row.  ``state`` is
@@ -40,29 +40,35 @@ def _agree(new: Column, old: Column) -> Column:
     return F.coalesce(tag(new) == tag(old), new["last-modified"] == old["last-modified"], F.lit(True))
 
 
+def by_hour(records: DataFrame) -> DataFrame:
+    """The records without payload, with ``page`` and ``hour``, which together say what is searched at once."""
+    headers = F.coalesce("headers", F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<string>")))
+    hour = F.floor(F.unix_seconds(F.col("fetched_at").cast("timestamp")) / 3600)
+    return records.select("record_id", "record_type", "url", "fetched_at", headers.alias("headers"),
+                          canonical_url(F.col("url")).alias("page"), hour.alias("hour"))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """record_id, url, fetched_at, referred_id, state, merged headers and payload of every revisit."""
-    headers = F.coalesce("headers", F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<string>")))
-    slim = records.select("record_id", "record_type", "url", "fetched_at", headers.alias("headers"),
-                          canonical_url(F.col("url")).alias("page"), F.to_date("fetched_at").alias("day"))
+    slim = by_hour(records)
     full = F.when((F.col("record_type") == "response") & F.col("page").isNotNull() & F.col("fetched_at").isNotNull(),
                   F.struct("fetched_at", "record_id", "headers"))
     # Repeated orphans without URL or time would share one key; they need no partner.
     known = slim.filter("page IS NOT NULL AND fetched_at IS NOT NULL")
-    so_far = Window.partitionBy("page", "day").orderBy("fetched_at", "record_id").rowsBetween(Window.unboundedPreceding, -1)
-    same_day = (known.withColumn("last", F.last(full, ignorenulls=True).over(so_far))
+    so_far = Window.partitionBy("page", "hour").orderBy("fetched_at", "record_id").rowsBetween(Window.unboundedPreceding, -1)
+    same_hour = (known.withColumn("last", F.last(full, ignorenulls=True).over(so_far))
                 .filter("record_type = 'revisit'"))
-    by_day = known.filter("record_type = 'response'").groupBy("page", "day").agg(
+    hourly = known.filter("record_type = 'response'").groupBy("page", "hour").agg(
         F.max_by("headers", F.struct("fetched_at", "record_id")).alias("headers"),
         F.max(F.struct("fetched_at", "record_id")).alias("at"))
-    days = by_day.select("page", "day", F.struct("at.fetched_at", "at.record_id", "headers").alias("found")).unionByName(
-        same_day.filter("last IS NULL").select("page", "day").distinct(), allowMissingColumns=True)
-    # One row a day that has responses, and one a day that lacks an early one.
-    before = (days.groupBy("page", "day").agg(F.first("found", ignorenulls=True).alias("found"))
+    hours = hourly.select("page", "hour", F.struct("at.fetched_at", "at.record_id", "headers").alias("found")).unionByName(
+        same_hour.filter("last IS NULL").select("page", "hour").distinct(), allowMissingColumns=True)
+    # One row an hour that has responses, and one an hour that lacks an early one.
+    before = (hours.groupBy("page", "hour").agg(F.first("found", ignorenulls=True).alias("found"))
               .withColumn("earlier", F.last("found", ignorenulls=True).over(
-                  Window.partitionBy("page").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)))
-              .filter("earlier IS NOT NULL").select("page", "day", "earlier"))
-    placed = same_day.join(before, ["page", "day"], "left").withColumn("last", F.coalesce("last", "earlier"))
+                  Window.partitionBy("page").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)))
+              .filter("earlier IS NOT NULL").select("page", "hour", "earlier"))
+    placed = same_hour.join(before, ["page", "hour"], "left").withColumn("last", F.coalesce("last", "earlier"))
     lost = slim.filter("record_type = 'revisit' AND (page IS NULL OR fetched_at IS NULL)")
     placed = placed.select("record_id", "url", "fetched_at", "headers", "last").unionByName(
         lost.select("record_id", "url", "fetched_at", "headers"), allowMissingColumns=True).dropDuplicates(["record_id", "url", "fetched_at"])

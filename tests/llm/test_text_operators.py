@@ -252,6 +252,18 @@ def test_revisits_refer_to_the_latest_earlier_response(spark):
     assert got[3]["headers"] == {"etag": "1", "date": "d", "server": "s"}
 
 
+def test_a_url_fetched_all_day_is_searched_by_the_hour(spark):
+    # Made-up fetches: one every ten minutes for two days, a full response now and then.
+    full = [i for i in range(288) if i in (5, 6, 100) or i % 90 == 40]
+    records = spark.range(288).select(
+        F.col("id").alias("record_id"), F.when(F.col("id").isin(full), "response").otherwise("revisit").alias("record_type"),
+        F.lit("a.org/x").alias("url"), F.timestamp_seconds(1704067200 + 600 * F.col("id")).alias("fetched_at"),
+        F.lit(None).cast("map<string,string>").alias("headers"), F.col("id").cast("string").alias("payload"))
+    assert revisits.by_hour(records).groupBy("page", "hour").count().agg(F.max("count")).first()[0] == 6
+    got = {r["record_id"]: r["referred_id"] for r in revisits.resolve_revisits(records).collect()}
+    assert got == {i: max((k for k in full if k < i), default=None) for i in range(288) if i not in full}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SHAPE + ", lang string, toxic int")
     for result in (byte_pairs.encode_documents(docs), quality_rules.keep_good(docs), line_dedup.drop_boilerplate(docs),

@@ -67,6 +67,25 @@ def test_models_beat_the_mean(spark, training):
     assert alpha is not None and len(scores) == 20 and _mae(scored) < base
 
 
+def test_ransac_picks_rows_by_their_keys_alone(spark):
+    fit = spark.range(300).repartition(4).select(
+        F.col("id").alias("flt_sep_id"), F.lit(30).alias("horizon"), F.array(F.col("id").cast("double")).alias("features"))
+    rows = LS.trial_rows(fit, 5, 7, 3)
+    ordered = fit.crossJoin(spark.range(5).withColumnRenamed("id", "trial")).orderBy(
+        F.xxhash64(F.lit(3), "trial", "flt_sep_id", "horizon")).collect()
+    want = {(t, r["flt_sep_id"]) for t in range(5) for r in [r for r in ordered if r["trial"] == t][:7]}
+    got = rows.collect()
+    assert {(r["trial"], r["flt_sep_id"]) for r in got} == want and len(got) == 35
+    assert all(r["features"] == [r["flt_sep_id"]] for r in got)
+
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+    windows = [n for n in nodes(rows._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Window"]
+    assert windows and not any("features" in n.output().toString() for n in windows)
+
+
 def test_ransac_is_seeded(spark, training):
     a, n_a = LS.fit_ransac(training, trials=10, seed=3, features=["n_dep", "depgnr"])
     b, n_b = LS.fit_ransac(training, trials=10, seed=3, features=["n_dep", "depgnr"])

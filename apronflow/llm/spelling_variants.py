@@ -7,7 +7,7 @@ count vectors finds them: a search follows a branch only if the edit can still
 reach it.  For every pair of lengths the tree of the longer words is searched, then
 the order of the letters decides.
 
-The upper levels of the trees are chosen on ``SAMPLE`` words and deal the vocabulary
+The upper levels of the trees are chosen on about ``SAMPLE`` words and deal the vocabulary
 to tasks: each word to one leaf, and as a query to every leaf that it can reach.  Within
 a task the same tree goes on to small leaves.  The sample only balances the
 leaves; the whole vocabulary is indexed and searched.
@@ -164,7 +164,9 @@ def near_pairs(queries: np.ndarray, words: np.ndarray, tree: Tree) -> tuple[np.n
 def upper_trees(vocabulary: DataFrame, sample: int = SAMPLE, task_words: int = TASK_WORDS) -> dict[int, Tree]:
     """For each length the levels above the tasks; leaves hold their own number."""
     total = vocabulary.count()
-    words = [r["word"] for r in vocabulary.orderBy(F.xxhash64("word"), "word").limit(sample).select("word").collect()]
+    share = int(min(1.0, sample / max(total, 1)) * (1 << 30))
+    picked = vocabulary.filter(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < share)
+    words = sorted(r["word"] for r in picked.select("word").collect())
     trees, leaves = {}, iter(range(1 << 40))
 
     def numbered(tree: Tree) -> Tree:

@@ -7,18 +7,21 @@ sampled.  Two equal strings therefore hold sampled places at one common offset.
 
 The strings that hold a sampled place are told apart by ranges of that offset.  A
 range has two names: its ``core``, which all its strings contain, and its
-``whole``, which they cover together.
+``whole``, which they cover together.  All ranges are sorted by core, then whole, and
+each is compared with its neighbours:
 
-1. A core that occurs once: none of the strings occurs again.
-2. A whole that occurs again: all of them do.
-3. Else the range is split and its parts are named, down to single strings.  Equal
-   wholes send one of them on, so copies of a passage cost no more than one.
+1. Neither shares the core: none of the strings occurs again.
+2. One shares the whole: all of them do.
+3. One shares the core, but not the whole: the range is split, and its parts are named
+   and sorted in turn, down to single strings.  Of equal wholes only the first and the last can have
+   such a neighbour, so copies of a passage cost no more than two.
 
 Only ranges that the edge of a repeated passage cuts get to the third case.
 
-Names are 64-bit fingerprints instead of sort ranks: only equality matters here,
-so suffixes need not be put in order.  Names are counted with partial sums and
-joined back, so a passage that many documents share is never gathered.
+Names are two 64-bit fingerprints, which a match must share, instead of ranks from
+sorted triples: that brings equal strings side by side without an order of all suffixes,
+which would take a record for each byte.  The sort is by range and includes the place,
+so a passage that many documents share is spread over tasks.
 
 Texts are UTF-8 bytes, null is empty.  Matches do not cross documents.  doc_id
 identifies a text; rows that repeat an id with the same text repeat its strings,
@@ -28,10 +31,11 @@ and without an id the text stands for itself.
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apronflow.functions.shipping import ship_by_value
@@ -87,7 +91,7 @@ def _split(ranges: np.ndarray, width: int) -> np.ndarray:
 def _named(docs: DataFrame, width: int) -> DataFrame:
     """row, range, core and whole: for all sampled places, or for the parts of the ranges in ``open``."""
     def read(batches):
-        prints = Fingerprints()
+        prints, others = Fingerprints(), Fingerprints(seed=8)
         for batch in batches:
             found, size = [], 0
             for i in range(batch.num_rows):
@@ -103,7 +107,7 @@ def _named(docs: DataFrame, width: int) -> DataFrame:
                     at, low, high, first, last = (x[inside] for x in (at, low, high, first, last))
                     prefix = prints.prefix(data)
                     core = prints.spans(prefix, at - low, at - high + LENGTH) ^ scramble(low.astype(np.uint64))
-                    whole = prints.spans(prefix, at - last, at - first + LENGTH) ^ scramble(_pack(first, last, 0).astype(np.uint64))
+                    whole = others.spans(others.prefix(data), at - last, at - first + LENGTH) ^ scramble(_pack(first, last, 0).astype(np.uint64))
                     found.append((np.full(len(at), batch.column(0)[i].as_py()), ranges[inside], core.view(np.int64), whole.view(np.int64)))
                     size += len(at)
                 if found and (size > BATCH or i == batch.num_rows - 1):
@@ -119,25 +123,66 @@ def _by_text(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy("row").agg(F.collect_list("range").alias("ranges"))
 
 
+def _compare(batches):
+    """Ranges of one sorted part that share a name with a neighbour.
+
+    Its first and last row have neighbours in other parts too, so they are always handed on, with their names."""
+    def rows(table, same, other, keep, edge):
+        hidden = [pa.array(table[k][keep], mask=~edge[keep]) for k in (2, 3)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(table[0][keep]), pa.array(table[1][keep]), pa.array(same[keep]), pa.array(other[keep]), *hidden],
+            ["row", "range", "same", "other", "core", "whole"])
+
+    kept, first = None, True  # The last row waits for its next neighbour, with what the one before told.
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = [batch.column(k).to_numpy() for k in range(4)]
+        held = 0 if kept is None else 1
+        if held:
+            table = [np.append(old, new) for old, new in zip(kept[0], table)]
+        core, whole = table[2][1:] == table[2][:-1], table[3][1:] == table[3][:-1]
+        same, other = np.zeros(len(table[0]), bool), np.zeros(len(table[0]), bool)
+        for flags, pairs in ((same, core & whole), (other, core & ~whole)):
+            flags[1:] |= pairs
+            flags[:-1] |= pairs
+        if held:
+            same[0] |= kept[1]
+            other[0] |= kept[2]
+        edge = np.zeros(len(same), bool)
+        edge[0] = first
+        keep = same | other | edge
+        keep[-1] = False
+        if len(keep) > 1:
+            yield rows(table, same, other, keep, edge)
+            first = False
+        kept = [x[-1:] for x in table], same[-1], other[-1]
+    if kept is not None:
+        one = np.ones(1, bool)
+        yield rows(kept[0], one & kept[1], one & kept[2], one, one)
+
+
+def neighbours(names: DataFrame) -> DataFrame:
+    """row, range, same (whole occurs again) and other (core occurs in another whole) of ranges that share a name."""
+    order = ["core", "whole", "row", "range"]
+    found = stored(names.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _compare, "row long, range long, same boolean, other boolean, core long, whole long"), "compared")
+    # Two rows a part, so one task can hold them all.
+    edges, line = found.filter("core IS NOT NULL"), Window.orderBy(*order)
+    core, whole = ([F.coalesce(F.col(c) == move(c).over(line), F.lit(False)) for move in (F.lag, F.lead)] for c in ("core", "whole"))
+    edges = edges.select("row", "range", (F.col("same") | (core[0] & whole[0]) | (core[1] & whole[1])).alias("same"),
+                         (F.col("other") | (core[0] & ~whole[0]) | (core[1] & ~whole[1])).alias("other"))
+    return found.filter("core IS NULL").select("row", "range", "same", "other").unionByName(edges)
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """row and range of all strings that occur again, for texts (row, text)."""
     found, texts = [], docs
     for width in WIDTHS:
-        names = _named(texts, width)
-        cores = (names.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-                 .filter("n > 1").select("core", "mixed"))
-        again = stored(names.join(cores, "core"), "again")
-        found.append(again.filter("NOT mixed").select("row", "range"))
-        if width > 1:
-            mixed = again.filter("mixed")
-            wholes = stored(mixed.groupBy("core", "whole").agg(
-                F.count("*").alias("n"), F.min(F.struct("row", "range")).alias("one")), "wholes")
-            found.append(mixed.join(wholes.filter("n > 1"), ["core", "whole"], "left_semi").select("row", "range"))
-            texts = docs.join(_by_text(wholes.select("one.*")), "row")
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+        compared = neighbours(_named(texts, width))
+        found.append(compared.filter("same").select("row", "range"))
+        texts = docs.join(_by_text(compared.filter("other").select("row", "range")), "row")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _cut(data: np.ndarray, ranges: np.ndarray) -> tuple[int, int, int, bytes]:

@@ -7,6 +7,8 @@ package; shared stages are built once per call by ``DepartureStages``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -408,40 +410,24 @@ def importance_report(spark: SparkSession, base: str) -> DataFrame:
     return SE.importance_report(BO.gbt_importances(tr), LS.genetic_feature_selection(tr))
 
 
-def backfill_state_runs(spark: SparkSession, base: str, start=None, end=None, target: str | None = None,
-                        step_days: int = 4, lookback_days: int = 2) -> DataFrame:
-    """State runs of ``[start, end)``; see ``backfill_state_runs_by_day``."""
-    return backfill_state_runs_by_day(spark, base, start, end, target, step_days, lookback_days).drop("day")
+def backfill_state_runs(spark: SparkSession, base: str, start: dt.datetime | None = None, end: dt.datetime | None = None,
+                        target: str | None = None, step_days: int = 4) -> DataFrame:
+    """State runs of ``[start, end)``; the days that it touches are filled, ``step_days`` read at a time."""
+    runs = backfill_state_runs_by_day(
+        spark, base, start and start.date(), end and (end - dt.timedelta(microseconds=1)).date(), target, step_days)
+    for bound, within in ((start, F.col("t") >= F.lit(start)), (end, F.col("t") < F.lit(end))):
+        runs = runs if bound is None else runs.filter(within)
+    return runs.drop("day")
 
 
-def backfill_state_runs_by_day(spark: SparkSession, base: str, start=None, end=None, target: str | None = None,
-                               step_days: int = 1, lookback_days: int = 2) -> DataFrame:
-    """State runs of ``[start, end)``, built day by day into ``target`` (default: a
-    fresh folder under the checkpoint root); finished days are not built again."""
-    import datetime as dt
+def backfill_state_runs_by_day(spark: SparkSession, base: str, from_day: dt.date | None = None, to_day: dt.date | None = None,
+                               target: str | None = None, step_days: int = 1) -> DataFrame:
+    """State runs of the days from ``from_day`` to ``to_day`` in the table ``target`` (default: a fresh folder under the
+    checkpoint root), one partition a day; finished days are not built again."""
     from apronflow.operators import backfill as BF
-    from apronflow.operators.queues import assign_queues
-    from apronflow.operators.zone_tags import tag_zones
-    from apronflow.session import stage_path
-    pos = S.positions(spark, base)
-    bounds = pos.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-    if bounds["lo"] is None:
-        return S.state_runs(spark, base).withColumn("day", F.to_date("t"))
-    data_lo = bounds["lo"].replace(tzinfo=dt.timezone.utc)
-    data_hi = bounds["hi"].replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=1)
-    start = start or data_lo.replace(hour=0, minute=0, second=0, microsecond=0)
-    end = end or data_hi
     target = target or stage_path(spark, "state-runs-backfill")
-    zones = S.zones(spark, base)
-
-    def points_between(lo, hi):
-        p = pos.filter((F.col("t") >= F.lit(lo)) & (F.col("t") < F.lit(hi))).select("t", "f_id", "x", "y", "gs")
-        return assign_queues(tag_zones(p, zones))
-
-    BF.backfill_state_runs(spark, points_between, target, start, end,
-                           dt.timedelta(days=step_days), dt.timedelta(days=lookback_days), (data_lo, data_hi))
-    return spark.read.parquet(target).filter((F.col("t") >= F.lit(start)) & (F.col("t") < F.lit(end))) \
-        .select("day", *BF.STATE_RUN_COLUMNS)
+    BF.backfill_state_runs(read_table(spark, base, "positions"), S.zones(spark, base), target, from_day, to_day, step_days)
+    return BF.read_days(spark, target, from_day, to_day)
 
 
 def fit_boosted(spark: SparkSession, base: str, loss: str = "huber") -> DataFrame:

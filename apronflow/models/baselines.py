@@ -8,10 +8,10 @@ more grouping key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apronflow.models.evaluation import evaluate
+from apronflow.models.evaluation import SCORE_COLUMNS, evaluate, score_aggregates
 
 FIT_SPLITS = ("TRAIN", "VALIDATE")
 BACKOFF_LEVELS = (("depgnr", "trwy_ext", "wtc"), ("trwy_ext", "wtc"), ())
@@ -81,29 +81,32 @@ def month_index(df: DataFrame, ts: str = "t_taxi_end") -> DataFrame:
 BACKTEST_WINDOWS = (None, 12, 9, 6, 3, 1)
 
 
-def rolling_backtest(training: DataFrame, horizon: int = 30, windows=BACKTEST_WINDOWS) -> DataFrame:
-    """Back-off model, month by month: train on ``[m - w, m)``, test on ``m``.
+def window_means(rows: DataFrame, keys: tuple[str, ...], windows) -> DataFrame:
+    """For every group and month with rows, the mean label of the months before, as far back as each window reaches.
 
-    The fold table (window x test month) is derived from the data's month
-    range inside Spark; fit rows are replicated to the folds whose window
-    holds them, so every fold fits and scores in one job.
-    """
+    Months are summed once; the windows only add up these sums."""
+    months = rows.groupBy(*keys, "month").agg(F.sum("t_taxi").alias("s"), F.count("t_taxi").alias("n"))
+    line = Window.partitionBy(*keys).orderBy("month")
+    spans = [line.rangeBetween(Window.unboundedPreceding if w is None else -w, -1) for w in windows]
+    return months.select(*keys, "month", F.array(*[F.try_divide(F.sum("s").over(x), F.sum("n").over(x)) for x in spans]).alias("means"))
+
+
+def rolling_backtest(training: DataFrame, horizon: int = 30, windows=BACKTEST_WINDOWS, levels=BACKOFF_LEVELS) -> DataFrame:
+    """Back-off model, month by month: train on ``[m - w, m)``, test on ``m``, for each window of ``w`` months (None: all).
+
+    A test row meets one row of monthly means at each level, whatever the number of
+    windows; months without a row to fit or to test give none."""
     rows = month_index(training.filter(F.col("horizon") == horizon))
     base = rows.agg(F.min("_ym").alias("_ym0"), F.max("_ym").alias("_ym1"))
     rows = rows.crossJoin(F.broadcast(base)).withColumn("month", (F.col("_ym") - F.col("_ym0")).cast("int"))
-    spark = training.sparkSession
-    win = spark.createDataFrame([("inf" if w is None else str(w), w) for w in windows], "window string, w int")
-    months = base.select(F.explode(F.sequence(F.ceil((F.col("_ym1") - F.col("_ym0") + 1) / 2).cast("int"),
-                                              (F.col("_ym1") - F.col("_ym0")).cast("int"))).alias("m"))
-    folds = months.crossJoin(win)
-    fit = rows.join(F.broadcast(folds), (F.col("month") < F.col("m"))
-                    & (F.col("w").isNull() | (F.col("month") >= F.col("m") - F.col("w"))))
-    test = rows.join(F.broadcast(folds), F.col("month") == F.col("m"))
-    # Folds with no fit rows give no row.
-    has_fit = fit.select("window", "m").distinct()
-    scored = backoff_predict(test.join(has_fit, ["window", "m"]), fit, fold=["window", "m"])
-    scored = scored.select("window", F.col("m").alias("month"), F.col("t_taxi").alias("y"), "y_hat")
-    return evaluate(scored, by=["window", "month"])
+    out = rows.filter(F.col("month") >= F.ceil((F.col("_ym1") - F.col("_ym0") + 1) / 2))
+    for i, keys in enumerate(levels):
+        out = out.join(window_means(rows, keys, windows).withColumnRenamed("means", f"_m{i}"), [*keys, "month"], "left")
+    errors = [F.coalesce(*[F.col(f"_m{i}")[k] for i in range(len(levels))]) - F.col("t_taxi") for k in range(len(windows))]
+    scores = [F.struct(F.lit("inf" if w is None else str(w)).alias("window"), F.count(e).alias("n"), *score_aggregates(e)[1:])
+              for w, e in zip(windows, errors)]
+    return (out.groupBy("month").agg(F.array(*scores).alias("scores")).select("month", F.inline("scores")).filter("n > 0")
+            .select("window", "month", *SCORE_COLUMNS))
 
 
 def summarize_folds(backtest: DataFrame) -> DataFrame:

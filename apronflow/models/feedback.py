@@ -11,10 +11,11 @@ days (a small per-day table), so no window runs without a partition key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apronflow.models.evaluation import evaluate
+from apronflow.session import materialize
 
 DAY_US = 86_400 * 1_000_000
 FEEDBACK_TERMS = ((55.28157368274357, 0.08), (10147.315800050748, 0.14))
@@ -88,22 +89,45 @@ def feedback_windows(n: int = 20, lo: float = 30.0, hi: float = 30240.0) -> list
     return [lo * (hi / lo) ** (k / (n - 1)) for k in range(n)]
 
 
+def winning_steps(error: Column, mean: Column, steps: int, limit: float = 120.0) -> Column:
+    """Struct of the first and last step k of 0..steps with ``|error - k / steps * mean| < limit``; NULL if there is none.
+
+    The error moves one way as k grows, so these steps are one range.  Its ends are
+    solved for, and the steps around them tried, as rounding may be off by one."""
+    ends = [F.try_divide(steps * (error + sign * limit), mean) for sign in (-1, 1)]
+    wins = lambda k: F.abs(error - k / F.lit(float(steps)) * mean) < limit
+    around = lambda x: F.filter(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda d: F.greatest(
+        F.lit(0), F.least(F.lit(steps), F.round(F.greatest(F.lit(-9.0), F.least(F.lit(steps + 9.0), x))).cast("int") + d))), wins)
+    first = F.when(mean == 0, F.when(wins(F.lit(0)), 0)).otherwise(F.array_min(around(F.least(*ends))))
+    last = F.when(mean == 0, F.when(wins(F.lit(0)), steps)).otherwise(F.array_max(around(F.greatest(*ends))))
+    return F.when(first.isNotNull() & last.isNotNull(), F.struct(first.alias("first"), last.alias("last")))
+
+
 def tune_feedback(scored: DataFrame, terms=FEEDBACK_TERMS, n_factors: int = 101) -> DataFrame:
     """Search a third window and weight on top of the existing terms that most
     raises the share of validation errors under 2 minutes.  The first strict
-    improvement in visiting order (windows, then factors, ascending) wins."""
-    spark = scored.sparkSession
-    corrected = feedback_correction(scored, terms)
-    windows = feedback_windows()
-    means = lookback_error_mean(scored, windows)
-    factors = spark.createDataFrame([(i / (n_factors - 1),) for i in range(n_factors)], "factor double")
-    cand = (corrected.select("flt_sep_id", "horizon", "y", "y_hat_corr")
-            .join(means, ["flt_sep_id", "horizon"]).crossJoin(F.broadcast(factors))
-            .withColumn("y_hat", F.col("y_hat_corr") - F.col("factor") * F.col("mean_err")))
-    scores = evaluate(cand, by=["window_min", "factor"]).select("window_min", "factor", "pct_120")
+    improvement in visiting order (windows, then factors, ascending) wins.
+
+    For each flight and window the factors that bring its error under the limit are one
+    range.  Where ranges start and end is counted, and running sums give the
+    flights that every factor wins, without a row for each factor and flight."""
+    steps = n_factors - 1
+    corrected = materialize(feedback_correction(scored, terms))
+    valid = corrected.filter(F.col("y").isNotNull() & F.col("y_hat_corr").isNotNull())
+    ranges = (valid.select("flt_sep_id", "horizon", (F.col("y_hat_corr") - F.col("y")).alias("error"))
+              .join(lookback_error_mean(scored, feedback_windows()), ["flt_sep_id", "horizon"])
+              .select("window_min", winning_steps(F.col("error"), F.col("mean_err"), steps).alias("won")))
+    moves = ranges.select("window_min", F.explode(F.array(
+        F.struct(F.lit(0).alias("k"), F.lit(0).alias("move"), F.lit(1).alias("flight")),
+        F.struct(F.col("won.first").alias("k"), F.lit(1).alias("move"), F.lit(0).alias("flight")),
+        F.struct((F.col("won.last") + 1).alias("k"), F.lit(-1).alias("move"), F.lit(0).alias("flight")))).alias("m"))
+    moves = moves.filter("m.k IS NOT NULL").groupBy("window_min", "m.k").agg(F.sum("m.move").alias("move"), F.sum("m.flight").alias("flights"))
+    window = Window.partitionBy("window_min")
+    scores = moves.select("window_min", (F.col("k") / F.lit(float(steps))).alias("factor"), "k", (
+        F.sum("move").over(window.orderBy("k")) / F.sum("flights").over(window) * 100).alias("pct_120")).filter(F.col("k") <= steps)
     base = evaluate(corrected.withColumn("y_hat", F.col("y_hat_corr")), by=[]).select(
         F.col("pct_120").alias("base_pct_120"))
-    best = scores.orderBy(F.desc("pct_120"), "window_min", "factor").limit(1)
+    best = scores.orderBy(F.desc("pct_120"), "window_min", "k").limit(1)
     j = base.join(best, F.lit(True), "left")  # one row also where there is nothing to validate on
     better = F.coalesce(F.col("pct_120") > F.col("base_pct_120"), F.lit(False))
     return j.select(F.when(better, F.col("window_min")).otherwise(F.lit(0.0)).alias("window_min"),

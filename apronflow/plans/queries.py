@@ -264,8 +264,12 @@ def evaluate_predictions(spark: SparkSession, base: str) -> DataFrame:
     return E.evaluate(scored, by=["horizon"])
 
 
-def horizon_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return B.horizon_matrix(DepartureStages(spark, base).training)
+def horizon_matrix(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
+    """Scores of both baselines, also appended to the evaluation log at ``log``."""
+    scores = materialize(B.horizon_matrix(_training(spark, base)))
+    data = lambda h: F.concat(F.lit("departures_h"), F.col(h).cast("string"))
+    E.append_eval_log(E.with_log_tags(scores, F.col("model"), data("h_train"), data("h_test"), eval_type="test"), _log(spark, log))
+    return scores
 
 
 def rolling_backtest(spark: SparkSession, base: str) -> DataFrame:
@@ -309,6 +313,11 @@ def _training(spark: SparkSession, base: str) -> DataFrame:
     return materialize(DepartureStages(spark, base).training)
 
 
+def _log(spark: SparkSession, log: str | None) -> str:
+    """The evaluation log to append to: the one named, or a fresh one under the checkpoint root."""
+    return log or stage_path(spark, "eval-log")
+
+
 def quantile_encode(spark: SparkSession, base: str) -> DataFrame:
     from apronflow.models import features as FE
     tr = _training(spark, base)
@@ -337,9 +346,9 @@ def fit_linear(spark: SparkSession, base: str) -> DataFrame:
     return RG.fit_linear(_training(spark, base))
 
 
-def fit_huber(spark: SparkSession, base: str) -> DataFrame:
+def fit_huber(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
     from apronflow.models import regression as RG
-    return RG.fit_huber(_training(spark, base))
+    return E.log_scores(materialize(RG.fit_huber(_training(spark, base))), "fit_huber", _log(spark, log), model_type="fit_huber")
 
 
 def fit_glm(spark: SparkSession, base: str) -> DataFrame:
@@ -352,9 +361,9 @@ def fit_forest(spark: SparkSession, base: str) -> DataFrame:
     return RG.fit_forest(_training(spark, base))
 
 
-def fit_gbt(spark: SparkSession, base: str) -> DataFrame:
+def fit_gbt(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
     from apronflow.models import boosting as BO
-    return BO.fit_gbt(_training(spark, base))
+    return E.log_scores(materialize(BO.fit_gbt(_training(spark, base))), "fit_gbt", _log(spark, log), model_type="fit_gbt")
 
 
 def grid_search(spark: SparkSession, base: str) -> DataFrame:
@@ -375,15 +384,20 @@ def search_pipelines(spark: SparkSession, base: str) -> DataFrame:
     return search(training, stage_path(spark, "pipeline_search")).withColumnRenamed("flt_sep_id", "flight_id")
 
 
-def compare_models(spark: SparkSession, base: str) -> DataFrame:
+def compare_models(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
+    """Every estimator on every feature set; those with a score in the evaluation log at ``log`` are skipped."""
     from apronflow.models import search as SE
-    return SE.compare_models(_training(spark, base))
+    return SE.compare_models(_training(spark, base), log=_log(spark, log))
 
 
-def fit_linear_cv(spark: SparkSession, base: str) -> DataFrame:
+def fit_linear_cv(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
+    """Predictions by the best penalty; it is logged with the scores, and the error of every penalty beside the log."""
     from apronflow.models import linear_search as LS
-    scored, _, _ = LS.fit_linear_cv(_training(spark, base))
-    return scored
+    log = _log(spark, log)
+    scored, penalty, path = LS.fit_linear_cv(_training(spark, base))
+    if path:
+        E.append_eval_log(spark.createDataFrame([(float(a), float(e)) for a, e in path], "penalty double, error double"), f"{log}/_penalties")
+    return E.log_scores(materialize(scored), "fit_linear_cv", log, model_type="fit_linear_cv", penalty=penalty)
 
 
 def fit_from_moments(spark: SparkSession, base: str) -> DataFrame:
@@ -391,10 +405,11 @@ def fit_from_moments(spark: SparkSession, base: str) -> DataFrame:
     return LS.fit_from_moments(_training(spark, base))
 
 
-def fit_ransac(spark: SparkSession, base: str) -> DataFrame:
+def fit_ransac(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
+    """Predictions by the consensus model; the number of its inliers is logged with the scores."""
     from apronflow.models import linear_search as LS
-    scored, _ = LS.fit_ransac(_training(spark, base))
-    return scored
+    scored, inliers = LS.fit_ransac(_training(spark, base))
+    return E.log_scores(materialize(scored), "fit_ransac", _log(spark, log), model_type="fit_ransac", inliers=inliers)
 
 
 def genetic_feature_selection(spark: SparkSession, base: str) -> DataFrame:
@@ -435,32 +450,14 @@ def fit_boosted(spark: SparkSession, base: str, loss: str = "huber") -> DataFram
     return BO.fit_boosted(_training(spark, base), loss=loss)
 
 
-def evaluation_log(spark: SparkSession, base: str, path: str | None = None) -> str:
-    """Write evaluation records for the baselines' horizon matrix and the
-    final linear and tree models (one record per test horizon) to a JSON-lines
-    log; returns its path."""
-    from apronflow.models import boosting as BO
-    from apronflow.models import regression as RG
-    from apronflow.models.evaluation import append_eval_log, evaluate, with_log_tags
-    from apronflow.session import stage_path
-    path = path or stage_path(spark, "eval-log")
-    tr = _training(spark, base)
-    hm = B.horizon_matrix(tr)
-    append_eval_log(with_log_tags(hm, F.col("model"),
-                                  F.concat(F.lit("departures_h"), F.col("h_train").cast("string")),
-                                  F.concat(F.lit("departures_h"), F.col("h_test").cast("string")),
-                                  eval_type=F.lit("test")), path)
-    for name, fit in (("fit_huber", RG.fit_huber), ("fit_gbt", BO.fit_gbt)):
-        scores = evaluate(fit(tr), by=["horizon"])
-        append_eval_log(with_log_tags(scores, name, "departures_h30",
-                                      F.concat(F.lit("departures_h"), F.col("horizon").cast("string")),
-                                      model_type=name, eval_type="test"), path)
-    return path
-
-
-def leaderboard(spark: SparkSession, base: str) -> DataFrame:
+def leaderboard(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
+    """Logged models by horizon.  Without a log to read, the baselines and the two final models are fitted and logged first."""
     from apronflow.models import search as SE
-    return SE.leaderboard(SE.read_eval_log(spark, evaluation_log(spark, base)))
+    if log is None:
+        log = _log(spark, None)
+        for job in (horizon_matrix, fit_huber, fit_gbt):
+            job(spark, base, log)
+    return SE.leaderboard(SE.read_eval_log(spark, log))
 
 
 # Side lists of the audits and reject reports ----------------------------------

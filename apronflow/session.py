@@ -61,6 +61,11 @@ def stage_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "stages", f"{name}-{uuid.uuid4().hex}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a stage that later steps read more than once.
 

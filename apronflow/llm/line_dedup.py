@@ -9,6 +9,10 @@ host has at most ``lines per page / ratio`` boilerplate lines; they are joined
 to its pages as one short list, and the texts are never split over rows and put
 together again.
 
+Near copies of a text are pages of their own, so on a small site the lines that they share are
+common.  Where such copies are still to be weeded out, ``max_loss`` leaves a page whole that
+would lose more than that share of its text: it is a copy, not a page with a menu.
+
 A null text stays null and an empty one empty.  Pages without a host form one
 host of their own.  Blank lines are kept.  Columns of the input come back
 unchanged but for the text, repeated rows too.
@@ -47,9 +51,11 @@ def boilerplate(pages: DataFrame, host: Column, text: Column, max_ratio: float =
 
 
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
-                     max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``pages`` with boilerplate lines taken out of the text."""
-    return _cleaned(pages, host, text, max_ratio, min_pages).select("page.*", "new").select(
+                     max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, max_loss: float = 1.0) -> DataFrame:
+    """``pages`` with boilerplate lines taken out of the text, but for pages that would lose more than ``max_loss`` of it."""
+    old, new = F.col(f"page.{text}"), F.col("new")
+    kept = F.when(F.char_length(new) < (1 - max_loss) * F.char_length(old), old).otherwise(new)
+    return _cleaned(pages, host, text, max_ratio, min_pages).select("page", kept.alias("new")).select("page.*", "new").select(
         *[F.col("new").alias(c) if c == text else F.col(c) for c in pages.columns])
 
 

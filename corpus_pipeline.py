@@ -23,8 +23,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that much of their source repeats; n_chars follows the new text."""
-    return drop_boilerplate(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without the lines that much of their source repeats; n_chars follows the new text.
+
+    A document that would lose over half of its text is a copy, which the next stage judges, and stays whole."""
+    return drop_boilerplate(docs, max_loss=0.5).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

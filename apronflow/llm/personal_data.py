@@ -56,6 +56,8 @@ CONTEXT_WORDS = {
 #: Score of a confirmed span before context; a span needs 0.5.
 CONFIDENCE = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.9, "local_phone": 0.3}
 CONTEXT_BONUS = 0.25
+#: Matches whose lengths are added up at a time.
+BLOCK = 256
 
 
 def _digits(match: Column) -> Column:
@@ -92,21 +94,36 @@ def _confirmed(kind: str, match: Column) -> Column:
     return _mod97(match) if kind == "iban" else F.lit(True)
 
 
+def _let(value: Column, then) -> Column:
+    """``then(value)`` with the value computed once."""
+    return F.transform(F.array(value), then)[0]
+
+
+def running_ends(lengths: Column) -> Column:
+    """Running sums of an array of lengths.  An array that grows in a fold is copied at each step, so sums are taken within
+    blocks first and then over the blocks: a list of many thousand matches costs little more than its length."""
+    def sums(values: Column) -> Column:
+        return F.aggregate(values, F.array().cast("array<int>"), lambda out, x: F.concat(
+            out, F.array(x + F.coalesce(F.try_element_at(out, F.lit(-1)), F.lit(0)))))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(BLOCK))
+    within = F.transform(starts, lambda at: sums(F.slice(lengths, at, BLOCK)))
+    return _let(within, lambda blocks: F.flatten(F.zip_with(
+        blocks, sums(F.transform(blocks, lambda block: F.coalesce(F.try_element_at(block, F.lit(-1)), F.lit(0)))),
+        lambda block, end: F.transform(block, lambda x: x + end - F.element_at(block, -1)))))
+
+
 def spans_of(kind: str, text: Column) -> Column:
     """array<struct<kind,start,end,score>> of the confirmed spans of one kind, in text order."""
     pattern, ahead = F.lit(PATTERNS[kind]), kind == "iban"
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
+    taken = lambda match: F.lit(1) if ahead else F.coalesce(F.char_length(match), F.lit(0))
     found = F.zip_with(F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, pattern, F.lit(int(ahead))),
                        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    taken = lambda match: F.lit(1) if ahead else F.coalesce(F.char_length(match), F.lit(0))
-    start = F.aggregate(
-        found, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,gap:string,match:string>>").alias("out")),
-        lambda so_far, x: F.struct(
-            (so_far["at"] + F.char_length(x["gap"]) + taken(x["match"])).alias("at"),
-            F.when(x["match"].isNull(), so_far["out"]).otherwise(F.concat(so_far["out"], F.array(F.struct(
-                (so_far["at"] + F.char_length(x["gap"])).alias("start"), F.right(x["gap"], F.lit(CONTEXT)).alias("gap"),
-                x["match"].alias("match"))))).alias("out")),
-        lambda so_far: so_far["out"])
+    start = _let(found, lambda found: F.filter(F.zip_with(
+        found, running_ends(F.transform(found, lambda x: F.char_length(x["gap"]) + taken(x["match"]))),
+        lambda x, end: F.struct((end - taken(x["match"])).alias("start"), F.right(x["gap"], F.lit(CONTEXT)).alias("gap"),
+                                x["match"].alias("match"))), lambda x: x["match"].isNotNull()))
     scored = F.transform(
         F.filter(start, lambda x: _confirmed(kind, x["match"])),
         lambda x: F.struct(

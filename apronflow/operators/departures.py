@@ -155,5 +155,5 @@ def build_departures(matched: DataFrame, probes: DataFrame, dwell: DataFrame, tr
     d = (probes.join(matched, "flt_sep_id")
          .join(dwell, "f_id_sep", "left")
          .join(traffic, keys, "left").join(weather, keys, "left").join(runway, keys, "left")
-         .join(F.broadcast(wtc), "actype", "left"))
+         .join(wtc, "actype", "left"))
     return local_calendar(d, "t_predict", tz).select(*DEPARTURE_COLUMNS)

@@ -79,11 +79,10 @@ def best_estimates(df: DataFrame) -> DataFrame:
 def flag_landplanes(df: DataFrame, types: DataFrame) -> DataFrame:
     """``landplane`` from the type lookup; unknown or NULL types are false.
 
-    The lookup has one row per designator and is bounded by the world's
-    aircraft designators, so it is broadcast.
+    The lookup has one row per designator; Spark broadcasts it while it is under the session's threshold.
     """
     lookup = types.select(F.col("designator").alias("_des"), F.col("landplane").alias("_lp"))
-    joined = df.join(F.broadcast(lookup), df["actype"] == lookup["_des"], "left")
+    joined = df.join(lookup, df["actype"] == lookup["_des"], "left")
     return joined.withColumn("landplane", F.coalesce("_lp", F.lit(False))).drop("_des", "_lp")
 
 

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apronflow.operators.departures import runway_ends, track_identity
+from apronflow.functions.intervals import explode_intervals, point_bucket
+from apronflow.operators.departures import DAY, runway_ends, track_identity
 from apronflow.operators.flights import eligible
 from apronflow.operators.forecasts import WEATHER_COLUMNS
 from apronflow.operators.runway_plans import RUNWAY_COLUMNS
@@ -39,17 +40,20 @@ def match_funnel(anchors: DataFrame, movements: DataFrame) -> DataFrame:
     each stage and survivors with two or more qualifying tracks."""
     m = track_identity(movements).select(
         "callsign", "track_start", "type", "t_taxi", "rwy")
-    j = anchors.join(m, anchors["acid"] == m["callsign"], "left")
-    has_anchor = F.col("t0_predict").isNotNull()
-    c3 = has_anchor & F.col("callsign").isNotNull()
-    c4 = c3 & (F.col("track_start") >= F.col("flt_sep_first")) & (F.col("track_start") < F.col("flt_sep_last"))
+    # Tracks of a callsign are only counted; with the day in the key, its flights then meet the tracks of their own days.
+    known = anchors.join(m.groupBy(F.col("callsign").alias("acid")).agg(F.count("*").alias("q3")), "acid", "left")
+    days = explode_intervals(known.select("flt_sep_id", "acid", "t0_predict", "flt_sep_first", "flt_sep_last", "final_trwy"),
+                             "flt_sep_first", "flt_sep_last", DAY, "_day")
+    m = m.withColumn("_day", point_bucket(F.col("track_start"), DAY)).withColumnRenamed("callsign", "acid")
+    c4 = (F.col("track_start") >= F.col("flt_sep_first")) & (F.col("track_start") < F.col("flt_sep_last"))
     c5 = c4 & (F.col("type") == "dep")
     c6 = c5 & F.col("t_taxi").isNotNull()
     c7 = c6 & F.coalesce(F.array_contains(runway_ends(F.col("rwy")), F.col("final_trwy")), F.lit(False))
-    conds = [c3, c4, c5, c6, c7]
-    per = j.groupBy("flt_sep_id").agg(
-        F.max(has_anchor.cast("int")).alias("q2"),
-        *[F.sum(F.coalesce(c, F.lit(False)).cast("int")).alias(f"q{i}") for i, c in enumerate(conds, start=3)])
+    met = days.filter("t0_predict IS NOT NULL").join(m, ["acid", "_day"]).groupBy("flt_sep_id").agg(
+        *[F.sum(F.coalesce(c, F.lit(False)).cast("int")).alias(f"q{i}") for i, c in enumerate([c4, c5, c6, c7], start=4)])
+    has_anchor = F.col("t0_predict").isNotNull()
+    per = known.select("flt_sep_id", has_anchor.cast("int").alias("q2"), F.when(has_anchor, F.col("q3")).alias("q3")).join(
+        met, "flt_sep_id", "left")
     aggs = [F.count("*").alias("n1"), F.lit(0).alias("m1"),
             F.sum("q2").alias("n2"), F.lit(0).alias("m2")]
     for i in range(3, 8):

@@ -266,9 +266,13 @@ def evaluate_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def horizon_matrix(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
     """Scores of both baselines, also appended to the evaluation log at ``log``."""
-    scores = materialize(B.horizon_matrix(_training(spark, base)))
+    return _logged_matrix(_training(spark, base), _log(spark, log))
+
+
+def _logged_matrix(training: DataFrame, log: str) -> DataFrame:
+    scores = materialize(B.horizon_matrix(training))
     data = lambda h: F.concat(F.lit("departures_h"), F.col(h).cast("string"))
-    E.append_eval_log(E.with_log_tags(scores, F.col("model"), data("h_train"), data("h_test"), eval_type="test"), _log(spark, log))
+    E.append_eval_log(E.with_log_tags(scores, F.col("model"), data("h_train"), data("h_test"), eval_type="test"), log)
     return scores
 
 
@@ -318,6 +322,10 @@ def _log(spark: SparkSession, log: str | None) -> str:
     return log or stage_path(spark, "eval-log")
 
 
+def _logged_fit(name: str, fit, training: DataFrame, log: str) -> DataFrame:
+    return E.log_scores(materialize(fit(training)), name, log, model_type=name)
+
+
 def quantile_encode(spark: SparkSession, base: str) -> DataFrame:
     from apronflow.models import features as FE
     tr = _training(spark, base)
@@ -348,7 +356,7 @@ def fit_linear(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_huber(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
     from apronflow.models import regression as RG
-    return E.log_scores(materialize(RG.fit_huber(_training(spark, base))), "fit_huber", _log(spark, log), model_type="fit_huber")
+    return _logged_fit("fit_huber", RG.fit_huber, _training(spark, base), _log(spark, log))
 
 
 def fit_glm(spark: SparkSession, base: str) -> DataFrame:
@@ -363,7 +371,7 @@ def fit_forest(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_gbt(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
     from apronflow.models import boosting as BO
-    return E.log_scores(materialize(BO.fit_gbt(_training(spark, base))), "fit_gbt", _log(spark, log), model_type="fit_gbt")
+    return _logged_fit("fit_gbt", BO.fit_gbt, _training(spark, base), _log(spark, log))
 
 
 def grid_search(spark: SparkSession, base: str) -> DataFrame:
@@ -452,11 +460,14 @@ def fit_boosted(spark: SparkSession, base: str, loss: str = "huber") -> DataFram
 
 def leaderboard(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
     """Logged models by horizon.  Without a log to read, the baselines and the two final models are fitted and logged first."""
+    from apronflow.models import boosting as BO
+    from apronflow.models import regression as RG
     from apronflow.models import search as SE
     if log is None:
-        log = _log(spark, None)
-        for job in (horizon_matrix, fit_huber, fit_gbt):
-            job(spark, base, log)
+        log, training = _log(spark, None), _training(spark, base)
+        _logged_matrix(training, log)
+        for name, fit in (("fit_huber", RG.fit_huber), ("fit_gbt", BO.fit_gbt)):
+            _logged_fit(name, fit, training, log)
     return SE.leaderboard(SE.read_eval_log(spark, log))
 
 

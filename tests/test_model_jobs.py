@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from apronflow.models import baselines as B
+from apronflow.models import baselines as B, moments as MO
 from apronflow.models.feedback import FEEDBACK_TERMS, feedback_windows, tune_feedback
 from apronflow.models.regression import fit_linear
 from apronflow.models.search import compare_models, read_eval_log
@@ -94,3 +94,14 @@ def test_backtest_equals_fitting_every_fold(spark):
     assert found.keys() == want.keys() and len(want) > 50
     for key, scores in want.items():
         assert found[key] == pytest.approx(scores)
+
+
+def test_matching_pursuit_may_choose_more_than_a_tenth_of_the_features():
+    rng, folds = np.random.default_rng(2), {}
+    weights = np.array([3.0, -2.0, 4.0, 1.5, 0, 0, 0, 0, 0, 0])
+    for k in range(5):
+        x = rng.normal(size=(80, 10))
+        y, z = x @ weights + 5 + rng.normal(0, 0.1, 80), np.hstack([np.ones((80, 1)), x])
+        folds[k] = MO.Moments(80, z.T @ z, z.T @ y, float(y @ y))
+    assert MO.omp_cv(folds) in (4, 5, 6)
+    assert MO.omp(MO.total(folds), 4) == pytest.approx([5, *weights], abs=0.05)

@@ -22,10 +22,6 @@ DAY_SECONDS = 86400
 _BUCKET = "_seq_bucket"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def _with_bucket(df: DataFrame, ts: str, bucket_seconds: int) -> DataFrame:
     return df.withColumn(_BUCKET, F.floor(F.col(ts) / F.lit(bucket_seconds)))
 
@@ -77,42 +73,17 @@ def with_neighbour(df: DataFrame, keys: list[str], ts: str, cols: list[str],
     return out
 
 
-def latest_flagged(df: DataFrame, keys: list[str], ts: str, flags: dict[str, Column],
-                   bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """For each flag, the latest ``ts`` at or before this row where it held.
+def earlier_sums(df: DataFrame, keys: list[str], ts: str, cols: list[str],
+                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Add ``sum_<c>`` for each column: its sum over the key's rows with a smaller ``ts``, 0 without any.
 
-    Used for "start of the current session/run" labels: the running maximum
-    of the flagged times within the key, carried across buckets.
-    """
+    ``ts`` need not be unique; NULL keys form a key of their own."""
     df = _with_bucket(df, ts, bucket_seconds)
-    w = (Window.partitionBy(*keys, _BUCKET).orderBy(ts)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    names = list(flags)
-    inner = df.select("*", *[F.max(F.when(cond, F.col(ts))).over(w).alias(f"_in_{n}")
-                             for n, cond in flags.items()])
-    summary = inner.groupBy(*keys, _BUCKET).agg(
-        *[F.max(f"_in_{n}").alias(f"_b_{n}") for n in names])
-    ws = (Window.partitionBy(*keys).orderBy(_BUCKET)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select(*keys, _BUCKET,
-                             *[F.max(f"_b_{n}").over(ws).alias(f"_c_{n}") for n in names])
-    out = _join_summary(inner, summary, keys)
-    return out.select(
+    earlier = Window.partitionBy(*keys, _BUCKET).orderBy(ts).rangeBetween(Window.unboundedPreceding, -1)
+    inner = df.select("*", *[F.sum(c).over(earlier).alias(f"_in_{c}") for c in cols])
+    summary = inner.groupBy(*keys, _BUCKET).agg(*[F.sum(c).alias(f"_b_{c}") for c in cols])
+    ws = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, _BUCKET, *[F.sum(f"_b_{c}").over(ws).alias(f"_c_{c}") for c in cols])
+    return _join_summary(inner, summary, keys).select(
         *[c for c in df.columns if c != _BUCKET],
-        *[F.greatest(F.col(f"_in_{n}"), F.col(f"_c_{n}")).alias(n) for n in names])
-
-
-def gap_session_start(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
-                      out: str = "session_start", inclusive: bool = True,
-                      bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Label each row with the start of its gap session.
-
-    A session starts at a key's first row and at every row whose predecessor
-    is ``gap_seconds`` or more earlier (``inclusive``) or strictly more.
-    """
-    prev = with_neighbour(df, keys, ts, [], "previous", prefix="_gp_",
-                          bucket_seconds=bucket_seconds)
-    gap = F.col(ts) - F.col(f"_gp_{ts}")
-    starts = F.col(f"_gp_{ts}").isNull() | ((gap >= gap_seconds) if inclusive else (gap > gap_seconds))
-    labelled = latest_flagged(prev, keys, ts, {out: starts}, bucket_seconds)
-    return labelled.drop(f"_gp_{ts}")
+        *[(F.coalesce(f"_in_{c}", F.lit(0)) + F.coalesce(f"_c_{c}", F.lit(0))).alias(f"sum_{c}") for c in cols])

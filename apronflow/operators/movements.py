@@ -109,13 +109,6 @@ def build_movements(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataF
         zone_dwell_times(runs, bucket_seconds), "f_id_sep", "left")
 
 
-def tag_outer_ramp(runs: DataFrame) -> DataFrame:
-    """Add ``xramp`` to runs on the ramp but in no red zone."""
-    outer = F.array_contains("locs", "ramp") & ~F.exists("locs", lambda l: l.contains("red_zone"))
-    return runs.withColumn("locs", F.when(outer, F.array_sort(F.array_union("locs", F.array(F.lit("xramp")))))
-                           .otherwise(F.col("locs")))
-
-
 def taxi_routes(runs: DataFrame, movements: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """How often arrivals and departures take each sequence of taxiways, and their mean taxi time.
 

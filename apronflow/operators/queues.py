@@ -4,8 +4,8 @@ Slow points within ``radius`` metres at the same second are linked, and a
 whole chain (a connected component) inherits the queues seeded by any of its
 members standing in a ``<q>_threshold`` zone.  Components never span two
 seconds, so the graph is many tiny graphs: points are grouped by a short time
-bucket (one shuffle) and each bucket runs a vectorised grid pairing and
-union-find in an Arrow batch.  Chains have no length limit, which a fixed
+bucket (one shuffle) and each bucket links the cells of a fine grid and runs a
+union-find over them in an Arrow batch.  Chains have no length limit, which a fixed
 number of join rounds could not guarantee.
 """
 
@@ -56,25 +56,61 @@ def component_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         np.minimum.at(parent, np.maximum(ra[diff], rb[diff]), np.minimum(ra[diff], rb[diff]))
 
 
-def near_pairs(ts: np.ndarray, x: np.ndarray, y: np.ndarray, radius: float):
-    """Index pairs ``i < j`` at the same second within ``radius`` (inclusive),
-    found through a grid of ``radius``-sized cells and their 8 neighbours."""
-    cx = np.floor(x / radius).astype(np.int64)
-    cy = np.floor(y / radius).astype(np.int64)
-    base = pd.DataFrame({"i": np.arange(len(ts)), "ts": ts, "cx": cx, "cy": cy})
-    found = []
-    for dx in (-1, 0, 1):
-        for dy in (-1, 0, 1):
-            moved = base.assign(cx=base["cx"] + dx, cy=base["cy"] + dy)
-            m = base.merge(moved, on=["ts", "cx", "cy"], suffixes=("_a", "_b"))
-            m = m[m["i_a"] < m["i_b"]]
-            found.append(m[["i_a", "i_b"]].to_numpy())
-    pairs = np.concatenate(found) if found else np.empty((0, 2), dtype=np.int64)
-    if len(pairs) == 0:
-        return pairs[:, 0], pairs[:, 1]
-    i, j = pairs[:, 0], pairs[:, 1]
-    keep = (x[i] - x[j]) ** 2 + (y[i] - y[j]) ** 2 <= radius * radius
-    return i[keep], j[keep]
+def _extent(box: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest ``v`` of each box."""
+    low, high = np.full(box.max() + 1, np.inf), np.full(box.max() + 1, -np.inf)
+    np.minimum.at(low, box, v)
+    np.maximum.at(high, box, v)
+    return low, high
+
+
+def _upper_half(v: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    # The greatest value always counts as upper, so that any two different values part at some point.
+    return (high > low) & ((v > low + (high - low) / 2) | (v == high))
+
+
+def cells_in_reach(cell: np.ndarray, x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, radius: float) -> np.ndarray:
+    """Whether cells ``a[i]`` and ``b[i]`` hold two points within ``radius`` (inclusive), for each ``i``.
+
+    The tightest boxes around their points settle most pairs: they are too far apart or wholly
+    within reach.  The boxes of the other pairs are halved both ways until these are settled too,
+    so two crowded cells are never compared point by point."""
+    met = np.zeros(len(a), dtype=bool)
+    pair, box = np.arange(len(a)), cell
+    while len(pair):
+        (x0, x1), (y0, y1) = _extent(box, x), _extent(box, y)
+        nearest = [np.maximum(0, np.maximum(lo[a] - hi[b], lo[b] - hi[a])) for lo, hi in ((x0, x1), (y0, y1))]
+        farthest = [np.maximum(hi[a] - lo[b], hi[b] - lo[a]) for lo, hi in ((x0, x1), (y0, y1))]
+        met[pair[farthest[0] ** 2 + farthest[1] ** 2 <= radius * radius]] = True
+        unsettled = (nearest[0] ** 2 + nearest[1] ** 2 <= radius * radius) & ~met[pair]
+        pair, a, b = pair[unsettled], a[unsettled], b[unsettled]
+        used = np.isin(box, np.concatenate([a, b]))
+        box, x, y = box[used], x[used], y[used]
+        quarter = 2 * _upper_half(x, x0[box], x1[box]) + _upper_half(y, y0[box], y1[box])
+        quarters, box = np.unique(4 * box + quarter, return_inverse=True)
+        parts = pd.DataFrame({"box": quarters // 4, "part": np.arange(len(quarters))})
+        split = (pd.DataFrame({"pair": pair, "a": a, "b": b})
+                 .merge(parts.rename(columns={"box": "a", "part": "pa"}), on="a")
+                 .merge(parts.rename(columns={"box": "b", "part": "pb"}), on="b"))
+        pair, a, b = (split[c].to_numpy() for c in ("pair", "pa", "pb"))
+    return met
+
+
+def chain_labels(ts: np.ndarray, x: np.ndarray, y: np.ndarray, radius: float) -> np.ndarray:
+    """A label per point, equal for points of one second that a chain of steps of up to ``radius`` joins.
+
+    Cells are so small that all points in one are linked; only whole cells are compared."""
+    side = radius / 1.5
+    points = pd.DataFrame({"ts": ts, "cx": np.floor(x / side), "cy": np.floor(y / side)})
+    cell = points.groupby(["ts", "cx", "cy"], sort=False).ngroup().to_numpy()
+    cells = points.drop_duplicates().reset_index(drop=True).rename_axis("a").reset_index()
+    steps = np.array([(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)])
+    moved = cells.loc[cells.index.repeat(len(steps))]
+    moved = moved.assign(cx=moved["cx"] + np.tile(steps[:, 0], len(cells)), cy=moved["cy"] + np.tile(steps[:, 1], len(cells)))
+    near = moved.merge(cells.rename(columns={"a": "b"}), on=["ts", "cx", "cy"])
+    a, b = near["a"].to_numpy(), near["b"].to_numpy()
+    met = cells_in_reach(cell, x, y, a, b, radius)
+    return component_labels(len(cells), a[met], b[met])[cell]
 
 
 def _bucket_queues(radius: float):
@@ -87,8 +123,7 @@ def _bucket_queues(radius: float):
             ts = pdf["_ts"].to_numpy()[idx]
             x = pdf["x"].to_numpy(dtype=float)[idx]
             y = pdf["y"].to_numpy(dtype=float)[idx]
-            a, b = near_pairs(ts, x, y, radius)
-            labels = component_labels(len(idx), a, b)
+            labels = chain_labels(ts, x, y, radius)
             size[idx] = np.bincount(labels, minlength=len(idx))[labels]
             seeded = (pd.DataFrame({"lab": labels, "seed": pdf["_seeds"].to_numpy()[idx]})
                       .explode("seed").dropna())

@@ -176,10 +176,10 @@ def build_flight_versions(clean: DataFrame, home: str = HOME, gap: int = SESSION
     return validity_ranges(versions).select(*VERSION_COLUMNS)
 
 
-def eligible(versions: DataFrame) -> DataFrame:
-    """Versions of flown, non-local, non-general-aviation land-plane departures."""
+def eligible(versions: DataFrame, directions: tuple[int, ...] = (0,)) -> DataFrame:
+    """Versions of flown, non-local, non-general-aviation land planes: departures (0), arrivals (1) or both."""
     cond = (F.col("flown") & F.col("landplane") & ~F.col("local") & ~F.col("civ_reg_gnr")
-            & (F.col("dep_arr") == 0))
+            & F.col("dep_arr").isin(*directions))
     return versions.filter(F.coalesce(cond, F.lit(False)))
 
 

@@ -95,6 +95,19 @@ def taxi_routes(spark: SparkSession, base: str) -> DataFrame:
     return S.routes(spark, base)
 
 
+def runway_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Every time that two targets were on the same runway at once."""
+    from apronflow.operators.conflicts import runway_conflicts as conflicts
+    return conflicts(S.materialized_state_runs(spark, base))
+
+
+def plan_gate_holds(spark: SparkSession, base: str) -> DataFrame:
+    """How long each departure could have waited at its stand instead of in the runway queue."""
+    from apronflow.operators.gate_holds import plan_gate_holds as plan
+    runs = S.materialized_state_runs(spark, base)
+    return plan(runs, materialize(S.classify_movements(runs)))
+
+
 def movement_census(spark: SparkSession, base: str) -> DataFrame:
     return Q.movement_census(S.movement_classes(spark, base))
 
@@ -145,6 +158,19 @@ def anchor_derivation_diff(spark: SparkSession, base: str) -> DataFrame:
     return Q.anchor_derivation_diff(st.versions, st.anchors)
 
 
+def flight_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Logged stand and runway times of each flight beside those seen by surveillance."""
+    from apronflow.operators.timelines import flight_timeline as timeline
+    st = DepartureStages(spark, base)
+    return timeline(st.versions, st.movements)
+
+
+def estimate_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of off-block and landing estimates, by how long before the event they are read."""
+    from apronflow.operators.timelines import estimate_accuracy as accuracy
+    return accuracy(FL.flight_versions(spark, base))
+
+
 # Forecasts ------------------------------------------------------------------
 
 def build_forecasts(spark: SparkSession, base: str) -> DataFrame:
@@ -290,6 +316,15 @@ def error_distribution(spark: SparkSession, base: str) -> DataFrame:
     return E.error_distribution(B.backoff_means(DepartureStages(spark, base).training))
 
 
+def queue_effect(spark: SparkSession, base: str, window_min: int = 60) -> DataFrame:
+    """Correlations of own and recent queue times with taxi times and back-off errors."""
+    from apronflow.models.queue_effect import queue_effect as effect
+    st = DepartureStages(spark, base)
+    own = MV.own_queue_time(st.departures).join(
+        st.departures.select("flt_sep_id", "horizon", "t_predict", "t_taxi_end"), ["flt_sep_id", "horizon"])
+    return effect(B.backoff_means(materialize(st.training)), materialize(own), window_min)
+
+
 def _scored_with_times(st: DepartureStages, horizon: int = 30) -> DataFrame:
     """Back-off predictions of one horizon with their prediction and taxi-end
     times; materialized because the feedback jobs read them many times."""

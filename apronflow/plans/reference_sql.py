@@ -590,6 +590,91 @@ SELECT flt_sep_id, horizon, coalesce(t_spent['09_queue'], 0) AS "09_queue",
        coalesce(t_spent['36L_queue'], 0) AS "36L_queue"
 FROM departures WHERE horizon = 0"""
 
+RUNWAY_CONFLICTS_SQL = _with(*SURFACE) + """,
+timed AS (
+  SELECT f_id_sep, t, coalesce(next_t, t) AS until, locs, row_number() OVER (PARTITION BY f_id_sep ORDER BY t) AS k
+  FROM run_prev),
+on_runway AS (SELECT *, unnest(list_filter(locs, lambda l: starts_with(l, 'rwy_'))) AS zone FROM timed),
+islands AS (SELECT *, k - row_number() OVER (PARTITION BY f_id_sep, zone ORDER BY k) AS island FROM on_runway),
+stays AS (
+  SELECT f_id_sep, substr(zone, 5) AS rwy, min(t) AS a, max(until) AS b FROM islands GROUP BY f_id_sep, zone, island)
+SELECT x.rwy, x.f_id_sep AS first_track, y.f_id_sep AS second_track, y.a AS t_start, least(x.b, y.b) AS t_end,
+       (epoch(least(x.b, y.b)) - epoch(y.a))::BIGINT AS s_overlap,
+       EXISTS (SELECT 1 FROM timed r WHERE r.f_id_sep IN (x.f_id_sep, y.f_id_sep) AND list_contains(r.locs, 'air')
+                 AND r.t < least(x.b, y.b) AND r.until > y.a) AS fast
+FROM stays x JOIN stays y ON x.rwy = y.rwy AND x.f_id_sep <> y.f_id_sep
+ AND (x.a < y.a OR x.a = y.a AND x.f_id_sep < y.f_id_sep) AND y.a < x.b AND y.a < y.b"""
+PLAN_GATE_HOLDS_SQL = _with(*SURFACE) + """,
+taxied AS (
+  SELECT m.*, coalesce((
+    SELECT sum(epoch(r.next_t) - epoch(r.t)) FROM run_prev r
+    WHERE r.f_id_sep = m.f_id_sep AND r.t >= m.t_taxi_start AND r.t < m.t_taxi_end
+      AND list_has_any(r.queue, string_split(m.rwy, '/'))), 0)::BIGINT AS s_queue
+  FROM movements m WHERE m.type = 'dep'),
+freed AS (
+  SELECT d.*, (SELECT floor(avg(o.t_taxi - o.s_queue)) FROM taxied o
+               WHERE o.rwy IS NOT DISTINCT FROM d.rwy AND o.red_zone IS NOT DISTINCT FROM d.red_zone
+                 AND o.t_taxi_end < d.t_taxi_start)::BIGINT AS s_free
+  FROM taxied d),
+held AS (SELECT *, CASE WHEN s_free IS NULL THEN 0 ELSE greatest(0, t_taxi - s_free) END::BIGINT AS s_held FROM freed)
+SELECT f_id_sep, rwy, red_zone, t_taxi_start, t_taxi_end, s_queue, s_free, t_taxi_start + to_seconds(s_held) AS t_release,
+       s_held, least(s_held, s_queue) AS s_saved, s_held - least(s_held, s_queue) AS s_late
+FROM held"""
+
+# The newest value that a flight's eligible versions state.
+_BOTH_WAYS = """
+both_ways AS (
+  SELECT *, CASE dep_arr WHEN 0 THEN 'dep' ELSE 'arr' END AS type FROM versions
+  WHERE flown AND landplane AND NOT local AND NOT civ_reg_gnr AND dep_arr IN (0, 1))"""
+
+
+def _newest(dep: str, arr: str) -> str:
+    value = f"CASE type WHEN 'dep' THEN {dep} ELSE {arr} END"
+    return f"(list({value} ORDER BY t DESC, src_file DESC, line_no DESC) FILTER (WHERE {value} IS NOT NULL))[1]"
+
+
+FLIGHT_TIMELINE_SQL = _with(*SURFACE, *FLIGHTS, _BOTH_WAYS) + f""",
+logged AS (
+  SELECT flt_sep_id, type, max(acid) AS acid, max(flt_sep_first) AS a, max(flt_sep_last) AS b,
+         {_newest('aobt', 'aibt')} AS stand_log, {_newest('atd', 'ata')} AS runway_log, {_newest('trwy', 'lrwy')} AS rwy_log
+  FROM both_ways GROUP BY flt_sep_id, type),
+seen AS (
+  SELECT type, f_id_sep, rwy AS rwy_seen, regexp_extract(f_id_sep, '^(.*)_(-?[0-9]+)$', 1) AS callsign,
+         to_timestamp(regexp_extract(f_id_sep, '^(.*)_(-?[0-9]+)$', 2)::BIGINT) AS s,
+         CASE type WHEN 'dep' THEN t_taxi_start ELSE t_taxi_end END AS stand_seen,
+         CASE type WHEN 'dep' THEN t_taxi_end ELSE t_taxi_start END AS runway_seen
+  FROM movements WHERE type IN ('dep', 'arr'))
+SELECT l.flt_sep_id, l.type, l.acid, f_id_sep, rwy_log, rwy_seen, stand_log, stand_seen, runway_log, runway_seen,
+       (epoch(stand_seen) - epoch(stand_log))::BIGINT AS d_stand, (epoch(runway_seen) - epoch(runway_log))::BIGINT AS d_runway
+FROM logged l LEFT JOIN seen ON seen.type = l.type AND callsign = l.acid AND s >= l.a AND s < l.b AND runway_log IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY l.flt_sep_id, l.type ORDER BY abs(epoch(runway_seen) - epoch(runway_log)), s DESC) = 1"""
+ESTIMATE_ACCURACY_SQL = _with(*FLIGHTS, _BOTH_WAYS) + f""",
+events AS (SELECT flt_sep_id, type, {_newest('aobt', 'ata')} AS actual FROM both_ways GROUP BY flt_sep_id, type),
+errors AS (
+  SELECT e.type, h.horizon, e.flt_sep_id, (
+    SELECT max(epoch(CASE v.type WHEN 'dep' THEN v.obt_predict ELSE v.at_predict END) - epoch(e.actual)) FROM both_ways v
+    WHERE v.flt_sep_id = e.flt_sep_id AND v.type = e.type AND v.valid_from <= e.actual - to_minutes(h.horizon)
+      AND e.actual - to_minutes(h.horizon) < v.valid_to) AS e
+  FROM events e CROSS JOIN (VALUES (0), (30), (120), (180)) AS h(horizon) WHERE e.actual IS NOT NULL)
+SELECT type, horizon, count(*) AS n_flights, count(e) AS n_known, avg(e) AS mean_error, avg(abs(e)) AS mae,
+       100 * avg(CASE WHEN abs(e) <= 600 THEN 1 WHEN e IS NOT NULL THEN 0 END) AS pct_600
+FROM errors GROUP BY type, horizon"""
+QUEUE_EFFECT_SQL = _with(*PIPELINE, BASELINES) + """,
+own_queue AS (
+  SELECT flt_sep_id, horizon, trwy, t_predict, t_taxi_end, coalesce(t_spent[trwy || '_queue'], 0) AS own FROM departures),
+rows_ AS (
+  SELECT b.horizon, b.dtype, b.y, b.y - b.y_hat AS error, q.own, coalesce((
+    SELECT avg(o.own) FROM own_queue o WHERE o.horizon = 0 AND o.trwy = q.trwy
+      AND o.t_taxi_end > q.t_predict - INTERVAL 60 MINUTE AND o.t_taxi_end < q.t_predict), 0) AS recent
+  FROM backoff_pred b JOIN own_queue q ON q.flt_sep_id = b.flt_sep_id AND q.horizon = b.horizon
+  WHERE b.y IS NOT NULL AND b.y_hat IS NOT NULL)
+SELECT horizon, dtype, count(*) AS n, avg(own) AS mean_own, avg(recent) AS mean_recent,
+       CASE WHEN min(own) < max(own) AND min(y) < max(y) THEN corr(own, y) END AS own_taxi,
+       CASE WHEN min(own) < max(own) AND min(error) < max(error) THEN corr(own, error) END AS own_error,
+       CASE WHEN min(recent) < max(recent) AND min(y) < max(y) THEN corr(recent, y) END AS recent_taxi,
+       CASE WHEN min(recent) < max(recent) AND min(error) < max(error) THEN corr(recent, error) END AS recent_error
+FROM rows_ GROUP BY horizon, dtype"""
+
 ORACLES: dict[str, str] = {
     "ingest_positions": INGEST_POSITIONS_SQL,
     "load_zone_catalogue": ZONE_CATALOGUE_SQL,
@@ -625,4 +710,9 @@ ORACLES: dict[str, str] = {
     "horizon_coverage": HORIZON_COVERAGE_SQL,
     "error_distribution": ERROR_DISTRIBUTION_SQL,
     "widen_dwell": WIDEN_DWELL_SQL,
+    "runway_conflicts": RUNWAY_CONFLICTS_SQL,
+    "plan_gate_holds": PLAN_GATE_HOLDS_SQL,
+    "flight_timeline": FLIGHT_TIMELINE_SQL,
+    "estimate_accuracy": ESTIMATE_ACCURACY_SQL,
+    "queue_effect": QUEUE_EFFECT_SQL,
 }

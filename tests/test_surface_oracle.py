@@ -19,6 +19,8 @@ CASES = [
     ("zone_dwell_times", Q.zone_dwell_times, R.DWELL_TIMES_SQL),
     ("mean_taxi_out_by_runway", Q.mean_taxi_out_by_runway, R.MEAN_TAXI_OUT_SQL),
     ("movement_census", Q.movement_census, R.MOVEMENT_CENSUS_SQL),
+    ("runway_conflicts", Q.runway_conflicts, R.RUNWAY_CONFLICTS_SQL),
+    ("plan_gate_holds", Q.plan_gate_holds, R.PLAN_GATE_HOLDS_SQL),
 ]
 
 

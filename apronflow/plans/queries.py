@@ -8,6 +8,7 @@ package; shared stages are built once per call by ``DepartureStages``.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from apronflow.plans.departures import DepartureStages, forecasts, runway_plans
 from apronflow.session import materialize, stage_path
 from apronflow.sources.flight_log import rejected_line_counts
 from apronflow.sources.positions import snapshot_at
+from apronflow.sources.releases import Release
 from apronflow.sources.tables import read_table
 from apronflow.sources.zones import load_zone_catalogue, polyline_segments, polylines_to_zones
 from apronflow.functions.calendar import HOME_ZONE, local_calendar
@@ -171,6 +173,22 @@ def estimate_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return accuracy(FL.flight_versions(spark, base))
 
 
+def share_flight_data(spark: SparkSession, base: str, secret: str | None = None, target: str | None = None) -> DataFrame:
+    """The cleaned flight log with every identity replaced, published under ``target`` with the positions to match.
+
+    Copies made with the same secret fit together; without one, a new secret is drawn and forgotten.  Nothing
+    is published while an original identity is left."""
+    from apronflow.operators.sharing import remaining_identities, replace_identities
+    secret = secret or secrets.token_hex(32)
+    originals = {"flight_log": materialize(FL.clean_log(spark, base)), "positions": S.positions(spark, base)}
+    release = Release(spark, target or stage_path(spark, "shared"))
+    copies = {name: release.save(name, replace_identities(table, secret)) for name, table in originals.items()}
+    if not remaining_identities(list(originals.values()), list(copies.values())).isEmpty():
+        raise RuntimeError("a replacement equals an original identity; choose another secret")
+    release.publish()
+    return copies["flight_log"]
+
+
 # Forecasts ------------------------------------------------------------------
 
 def build_forecasts(spark: SparkSession, base: str) -> DataFrame:

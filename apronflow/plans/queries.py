@@ -81,8 +81,9 @@ def classify_movements(spark: SparkSession, base: str) -> DataFrame:
     return S.movement_classes(spark, base)
 
 
-def zone_dwell_times(spark: SparkSession, base: str) -> DataFrame:
-    return S.dwell_times(spark, base)
+def zone_dwell_times(spark: SparkSession, base: str, outer_ramp: bool = False) -> DataFrame:
+    """Seconds per zone and queue of each track; ``outer_ramp`` adds ``xramp``, the ramp outside all red zones."""
+    return S.dwell_times(spark, base, outer_ramp)
 
 
 def build_movements(spark: SparkSession, base: str) -> DataFrame:

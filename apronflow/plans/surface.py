@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronflow.operators.movements import (build_movements, classify_movements,
-                                           mean_taxi_out_by_runway, taxi_routes, zone_dwell_times)
+                                           mean_taxi_out_by_runway, tag_outer_ramp, taxi_routes, zone_dwell_times)
 from apronflow.operators.queues import assign_queues, runway_queues
 from apronflow.operators.state_runs import build_state_runs
 from apronflow.operators.zone_tags import tag_zones
@@ -65,8 +65,9 @@ def routes(spark: SparkSession, base_dir: str) -> DataFrame:
     return taxi_routes(runs, materialize(classify_movements(runs)))
 
 
-def dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    return zone_dwell_times(materialized_state_runs(spark, base_dir))
+def dwell_times(spark: SparkSession, base_dir: str, outer_ramp: bool = False) -> DataFrame:
+    runs = materialized_state_runs(spark, base_dir)
+    return zone_dwell_times(tag_outer_ramp(runs) if outer_ramp else runs)
 
 
 def queues(spark: SparkSession, base_dir: str) -> DataFrame:

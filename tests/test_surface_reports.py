@@ -10,6 +10,7 @@ from apronflow.functions.sequences import earlier_sums
 from apronflow.models.queue_effect import queue_effect
 from apronflow.operators.conflicts import runway_conflicts
 from apronflow.operators.gate_holds import plan_gate_holds
+from apronflow.operators.movements import tag_outer_ramp, zone_dwell_times
 from apronflow.operators.timelines import estimate_accuracy, flight_timeline
 
 T0 = dt.datetime(2024, 3, 1, 23, 50)
@@ -41,6 +42,12 @@ def test_conflicts_pair_overlapping_stays_once(spark):
     assert runway_conflicts(runs.filter("false")).isEmpty()
 
 
+def test_outer_ramp_is_the_ramp_without_red_zones(spark):
+    runs = spark.createDataFrame([("a", at(0), ["ramp"], []), ("a", at(5), ["ramp", "red_zone_01"], ["09"]), ("a", at(12), None, None),
+                                  ("a", at(20), ["ramp"], [])], "f_id_sep string, t timestamp, locs array<string>, queue array<string>")
+    assert zone_dwell_times(tag_outer_ramp(runs)).first()["t_spent"] == {"09_queue": 7, "ramp": 12, "red_zone_01": 7, "xramp": 5}
+
+
 def test_held_departures_keep_their_runway_entry(spark):
     runs = spark.createDataFrame([
         ("a", at(0), []), ("a", at(100), ["09"]), ("a", at(300), []),

@@ -19,11 +19,23 @@ CASES = [
     ("zone_dwell_times", Q.zone_dwell_times, R.DWELL_TIMES_SQL),
     ("mean_taxi_out_by_runway", Q.mean_taxi_out_by_runway, R.MEAN_TAXI_OUT_SQL),
     ("movement_census", Q.movement_census, R.MOVEMENT_CENSUS_SQL),
-    ("runway_conflicts", Q.runway_conflicts, R.RUNWAY_CONFLICTS_SQL),
-    ("plan_gate_holds", Q.plan_gate_holds, R.PLAN_GATE_HOLDS_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+# A few hours of traffic hold no conflict, so these take a whole day.
+DAY_CASES = [
+    ("runway_conflicts", Q.runway_conflicts, R.RUNWAY_CONFLICTS_SQL),
+    ("plan_gate_holds", Q.plan_gate_holds, R.PLAN_GATE_HOLDS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", DAY_CASES, ids=[c[0] for c in DAY_CASES])
+def test_a_whole_day_matches_reference_sql(spark, sf01, name, job, sql):
+    found = job(spark, sf01).cache()
+    assert not found.isEmpty()
+    assert_same_rows(found, sf01, sql)

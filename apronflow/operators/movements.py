@@ -30,35 +30,35 @@ def zone_suffix(locs: Column, prefix: str) -> Column:
 
 
 def run_events(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Runs with their previous run's flags and the four taxi edge events."""
-    r = runs.select("f_id_sep", "t", "locs", "s_missed", F.unix_seconds("t").alias("ts"),
-                    _has(F.col("locs"), "rwy").alias("R"),
-                    _has(F.col("locs"), "red_zone").alias("Z"),
-                    _has(F.col("locs"), "air").alias("A"))
-    r = with_neighbour(r, ["f_id_sep"], "ts", ["R", "Z", "A", "locs"], "previous", "p_", bucket_seconds)
+    """Runs with the zones of their previous run and the taxi edge events."""
+    r = runs.select("f_id_sep", "locs", "s_missed", F.unix_seconds("t").alias("ts"))
+    return edge_events(with_neighbour(r, ["f_id_sep"], "ts", ["locs"], "previous", "p_", bucket_seconds))
+
+
+def edge_events(pairs: DataFrame) -> DataFrame:
+    """Add the taxi edge events between ``locs`` and ``p_locs``, the zones of a run and of the one before;
+    without one before (``p_ts`` NULL) there is none."""
     has_prev = F.col("p_ts").isNotNull()
-    R, Z, A = F.col("R"), F.col("Z"), F.col("A")
-    pR, pZ, pA = F.col("p_R"), F.col("p_Z"), F.col("p_A")
-    return r.select(
-        "f_id_sep", "ts", "locs", "p_locs", "s_missed",
+    R, Z, A = (_has(F.col("locs"), word) for word in ("rwy", "red_zone", "air"))
+    pR, pZ, pA = (_has(F.col("p_locs"), word) for word in ("rwy", "red_zone", "air"))
+    return pairs.select(
+        "*",
         (has_prev & pR & ~R & ~A).alias("runway_out"),
         (has_prev & ~pZ & Z).alias("red_zone_in"),
         (has_prev & (~pR | pA) & R & ~A).alias("runway_in"),
-        (has_prev & pZ & ~Z).alias("red_zone_out"),
-        (has_prev & ~pA & A).alias("air_in"))
+        (has_prev & pZ & ~Z).alias("red_zone_out"))
 
 
-def classify_movements(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """One row per track: type ``arr``, ``dep``, ``double`` or NULL, with taxi
-    start, end and seconds, runway and red-zone names and missed seconds."""
-    ev = run_events(runs, bucket_seconds)
+def taxi_edges(events: DataFrame, *keys: str) -> DataFrame:
+    """Per key the events that may bound its taxi time, each with time, zone name and missed seconds: the first runway
+    exit and red-zone entry, the last runway entry and red-zone exit."""
     ts = F.col("ts")
 
     def event(flag: str, name: Column) -> Column:
         return F.when(F.col(flag), F.struct(ts.alias("ts"), name.alias("name"),
                                             F.col("s_missed").alias("s_missed")))
 
-    agg = ev.groupBy("f_id_sep").agg(
+    return events.groupBy(*keys).agg(
         F.min_by(event("runway_out", zone_suffix(F.col("p_locs"), "rwy_")),
                  F.when(F.col("runway_out"), ts)).alias("rwy_out"),
         F.min_by(event("red_zone_in", zone_suffix(F.col("locs"), "red_zone_")),
@@ -67,6 +67,16 @@ def classify_movements(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Da
                  F.when(F.col("runway_in"), ts)).alias("rwy_in"),
         F.max_by(event("red_zone_out", zone_suffix(F.col("p_locs"), "red_zone_")),
                  F.when(F.col("red_zone_out"), ts)).alias("rz_out"))
+
+
+def classify_movements(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """One row per track: type ``arr``, ``dep``, ``double`` or NULL, with taxi
+    start, end and seconds, runway and red-zone names and missed seconds."""
+    return movement_fields(taxi_edges(run_events(runs, bucket_seconds), "f_id_sep"))
+
+
+def movement_fields(edges: DataFrame) -> DataFrame:
+    """The classification of tracks from their ``taxi_edges``."""
     is_arr = F.col("rwy_out.ts") < F.col("rz_in.ts")
     is_dep = F.col("rz_out.ts") < F.col("rwy_in.ts")
     kind = (F.when(is_arr & is_dep, "double").when(is_arr, "arr").when(is_dep, "dep"))
@@ -74,7 +84,7 @@ def classify_movements(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Da
     end = F.when(kind == "arr", F.col("rz_in.ts")).when(kind == "dep", F.col("rwy_in.ts"))
     rwy_ev = F.when(kind == "arr", F.col("rwy_out")).when(kind == "dep", F.col("rwy_in"))
     rz_ev = F.when(kind == "arr", F.col("rz_in")).when(kind == "dep", F.col("rz_out"))
-    return agg.select(
+    return edges.select(
         "f_id_sep", kind.alias("type"),
         F.timestamp_seconds(start).alias("t_taxi_start"),
         F.timestamp_seconds(end).alias("t_taxi_end"),
@@ -83,6 +93,19 @@ def classify_movements(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Da
         rwy_ev["s_missed"].alias("s_missed_rwy"), rz_ev["s_missed"].alias("s_missed_red_zone"))
 
 
+def dwell_keys() -> Column:
+    """What a run's duration counts for: its zones, and its queues as ``<queue>_queue``."""
+    none = F.array().cast("array<string>")
+    return F.array_union(F.coalesce("locs", none),
+                         F.transform(F.coalesce("queue", none), lambda q: F.concat(q, F.lit("_queue"))))
+
+
+def dwell_maps(entries: DataFrame) -> DataFrame:
+    """One map per track from rows of f_id_sep, key and secs."""
+    return (entries.groupBy("f_id_sep", "key").agg(F.sum("secs").alias("secs")).groupBy("f_id_sep").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "secs")))).alias("t_spent")))
+
+
 def zone_dwell_times(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Per track, a map from zone (and ``<queue>_queue``) to seconds spent.
 
@@ -93,13 +116,7 @@ def zone_dwell_times(runs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Data
     r = runs.select("f_id_sep", "locs", "queue", F.unix_seconds("t").alias("ts"))
     r = with_neighbour(r, ["f_id_sep"], "ts", [], "next", "n_", bucket_seconds)
     r = r.filter(F.col("n_ts").isNotNull()).withColumn("dur", F.col("n_ts") - F.col("ts"))
-    keys = F.array_union(F.coalesce("locs", F.array().cast("array<string>")),
-                         F.transform(F.coalesce("queue", F.array().cast("array<string>")),
-                                     lambda q: F.concat(q, F.lit("_queue"))))
-    per_key = (r.select("f_id_sep", "dur", F.explode(keys).alias("key"))
-               .groupBy("f_id_sep", "key").agg(F.sum("dur").alias("secs")))
-    spent = per_key.groupBy("f_id_sep").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "secs")))).alias("t_spent"))
+    spent = dwell_maps(r.select("f_id_sep", F.col("dur").alias("secs"), F.explode(dwell_keys()).alias("key")))
     return runs.select("f_id_sep").distinct().join(spent, "f_id_sep", "left")
 
 

@@ -6,9 +6,7 @@ minutes that they touch and counts only these again, from all reports stored so
 far: a late report thus also counts in a minute already published, and may link
 other targets to a queue.
 
-Both tables are logs.  A batch writes partitions named by its number, and a batch
-replayed after a crash replaces its own.  Readers take each minute as the latest
-batch that touched it left it, so nothing is rewritten under them.
+Readers take each minute as the latest batch that touched it left it.
 """
 
 from __future__ import annotations
@@ -19,9 +17,8 @@ from pyspark.sql import functions as F
 from apronflow.operators.queues import QUEUE_SPEED, runway_queues
 from apronflow.operators.zone_tags import tag_zones
 from apronflow.sources.positions import dedupe_positions
-from apronflow.sources.tables import SCHEMAS
+from apronflow.streaming.batches import store_reports, take_in, write_batch
 
-REPORTS = "t timestamp, f_id string, x double, y double, gs long, src_file string, line_no long, day date, batch_id long"
 MINUTES = "minute timestamp, queue string, n_targets long, n_peak long, batch_id long"
 
 
@@ -37,24 +34,16 @@ def queue_minutes(positions: DataFrame, zones: DataFrame) -> DataFrame:
     return targets.join(peaks, ["minute", "queue"])
 
 
-def _write(rows: DataFrame, batch_id: int, path: str, *by: str) -> None:
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *by).parquet(path))
-
-
 def update_minutes(batch: DataFrame, batch_id: int, zones: DataFrame, target: str) -> None:
     """Store a batch of raw reports and count the minutes that it touches again."""
-    spark, reports = batch.sparkSession, f"{target}/reports"
-    rows = batch.select("t", "f_id", "x", "y", "gs", "src_file", "line_no", F.to_date("t").alias("day"))
-    _write(rows.hint("rebalance", F.col("day")), batch_id, reports, "day")
-    stored = spark.read.schema(REPORTS).parquet(reports)
+    stored = store_reports(batch, batch_id, f"{target}/reports")
     touched = stored.filter(F.col("batch_id") == batch_id).select("day", F.date_trunc("minute", "t").alias("minute")).distinct()
     days = [r["day"] for r in touched.select("day").distinct().collect()]
-    again = (stored.filter(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+    again = (stored.filter(F.col("day").isin(days))
              .withColumn("minute", F.date_trunc("minute", "t")).join(touched, ["day", "minute"], "left_semi"))
     counted = queue_minutes(dedupe_positions(again, ["t", "f_id", "x", "y", "gs"]), zones)
     # A minute without a queue gets a row too: it may have had one before.
-    _write(touched.select("minute").join(counted, "minute", "left"), batch_id, f"{target}/minutes")
+    write_batch(touched.select("minute").join(counted, "minute", "left"), batch_id, f"{target}/minutes")
 
 
 def read_queue_minutes(spark: SparkSession, target: str) -> DataFrame:
@@ -70,11 +59,5 @@ def watch_runway_queues(spark: SparkSession, landing: str, zones: DataFrame, tar
     """Take in every position file that landed since the last run and return the current minutes.
 
     The tables under ``target`` belong to this ``checkpoint``, which records the files taken in."""
-    reader = spark.readStream.schema(SCHEMAS["positions"])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    query = (reader.parquet(landing).writeStream
-             .foreachBatch(lambda batch, batch_id: update_minutes(batch, batch_id, zones, target))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    take_in(spark, landing, checkpoint, lambda batch, batch_id: update_minutes(batch, batch_id, zones, target), max_files_per_batch)
     return read_queue_minutes(spark, target)

@@ -10,8 +10,8 @@ A text shorter than the item is one window as a whole.  It is compared with ever
 item that shares enough shingles with it, without fingerprints.  An item of fewer
 than five words is one shingle, looked up among the windows of its own length.
 
-Stretches with fewer item shingles than the threshold takes are not
-fingerprinted.  Words are runs without ASCII white space, A-Z lower-cased.  Null
+Only items that share as many shingles with a stretch of text as the threshold takes
+are looked for in it, so the cost follows the passages shared, not the number of items.  Words are runs without ASCII white space, A-Z lower-cased.  Null
 and empty texts and items match nothing.  Repeated documents and items each give their own rows.
 
 The items are read in blocks of ``ITEMS`` that travel with the tasks; a longer
@@ -34,6 +34,35 @@ from apronflow.llm.fingerprints import Fingerprints
 WIDTH = 5
 RADIUS = 19
 ITEMS = 20_000
+#: Windows that are compared at once.
+STRETCH = 4096
+
+
+class Owners:
+    """Which items hold a shingle, and how often."""
+
+    def __init__(self, shingles: list[np.ndarray]):
+        every = np.concatenate([np.empty(0, np.uint64), *shingles])
+        order = np.argsort(every)
+        self.n_items = len(shingles)
+        self.items = np.repeat(np.arange(len(shingles)), [len(s) for s in shingles])[order]  # of known[k]: from first[k] to first[k + 1]
+        self.known, first = np.unique(every[order], return_index=True)
+        self.first = np.append(first, len(every))
+
+    def find(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``shingles`` has known ones, and their numbers in ``known``."""
+        if not len(self.known):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        places = np.flatnonzero(self.known[at] == shingles)
+        return places, at[places]
+
+    def common(self, known: np.ndarray) -> np.ndarray:
+        """For each item a bound on the shingles that it shares with these."""
+        known, times = np.unique(known, return_counts=True)
+        n = self.first[known + 1] - self.first[known]
+        at = np.arange(n.sum()) + np.repeat(self.first[known] - np.cumsum(n) + n, n)
+        return np.bincount(self.items[at], np.repeat(times, n), self.n_items)
 
 
 class Passages:
@@ -51,17 +80,13 @@ class Passages:
                 self.short.setdefault(words, {}).setdefault(int(shingles[0]), []).append(item)
         edges = np.linspace(0, 64, RADIUS + 2).astype(int)
         self.blocks = [(np.uint64(a), np.uint64((1 << int(b - a)) - 1)) for a, b in zip(edges, edges[1:])]
-        self.by_length = {m: (found, self._blocks(np.concatenate([self._simhash(s, len(s)) for _, s in found])))
+        self.by_length = {m: (found, Owners([s for _, s in found]), *self._blocks(np.concatenate([self._simhash(s, len(s)) for _, s in found])))
                           for m, found in by_length.items()}
         self.items = [x for found in by_length.values() for x in found]
         self.sizes = np.array([len(s) for _, s in self.items], np.int64)
-        every = np.concatenate([np.empty(0, np.uint64), *[s for _, s in self.items]])
-        order = np.argsort(every)
-        self.owners = np.repeat(np.arange(len(self.items)), self.sizes)[order]  # of known[k]: from first[k] to first[k + 1]
-        self.known, first = np.unique(every[order], return_index=True)
-        self.first = np.append(first, len(every))
+        self.owners = Owners([s for _, s in self.items])
         self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.known & np.uint64(0xFFFFF)] = True
+        self.maybe[self.owners.known & np.uint64(0xFFFFF)] = True
 
     def _simhash(self, shingles: np.ndarray, n: int) -> np.ndarray:
         """The fingerprint of every window of n shingles."""
@@ -78,35 +103,45 @@ class Passages:
         shingles, words = self.prints.word_windows(text, WIDTH)
         hits = np.flatnonzero(self.maybe[shingles & np.uint64(0xFFFFF)])
         out = self._short_items(text) if self.short else []
+        found, known = self.owners.find(shingles[hits])
+        hits = hits[found]
         if len(hits):
-            at = np.minimum(np.searchsorted(self.known, shingles[hits]), len(self.known) - 1)
-            same = self.known[at] == shingles[hits]
-            hits = hits[same]
-            out += [(item, alike, 0, words) for item, alike in self._longer_items(shingles, at[same])]
-        for m, (items, (prints, blocks)) in self.by_length.items() if len(hits) else ():
-            n = m - WIDTH + 1
-            if n > len(shingles):
+            out += [(item, alike, 0, words) for item, alike in self._longer_items(shingles, known)]
+            for m in self.by_length:
+                out += self._items_of(m, shingles, hits)
+        return out
+
+    def _items_of(self, m: int, shingles: np.ndarray, hits: np.ndarray) -> list[tuple[int, float, int, int]]:
+        """``search`` for the items of m words; ``hits`` are the places of item shingles."""
+        items, owners, prints, blocks = self.by_length[m]
+        n = m - WIDTH + 1
+        needed = 2 * self.threshold / (1 + self.threshold) * n - 1e-6  # common shingles at the threshold
+        best: dict[int, tuple[float, int]] = {}
+        if n > len(shingles) or len(hits) < needed:
+            return []
+        found, known = owners.find(shingles[hits])
+        hits = hits[found]
+        for run in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(hits) >= n) + 1):
+            if len(run) < needed:
                 continue
-            best: dict[int, tuple[float, int]] = {}
-            needed = 2 * self.threshold / (1 + self.threshold) * n - 1e-6  # common shingles at the threshold
-            for run in np.split(hits, np.flatnonzero(np.diff(hits) >= 2 * n) + 1):
-                if len(run) < needed:
+            for low in range(max(0, hits[run[0]] - n + 1), min(len(shingles) - n, hits[run[-1]]) + 1, STRETCH):
+                high = min(low + STRETCH, len(shingles) - n + 1, hits[run[-1]] + 1)  # windows begin before this
+                a, b = np.searchsorted(hits, [low, high + n - 1])
+                likely = np.flatnonzero(owners.common(known[a:b]) >= needed) if b - a >= needed else []
+                if not len(likely):
                     continue
-                low, high = max(0, run[0] - n + 1), min(len(shingles), run[-1] + n)
-                if high - low < n:
-                    low = max(0, high - n)
-                own, parts = self._blocks(self._simhash(shingles[low:high], n))
-                near = np.zeros((len(own), len(items)), bool)
-                for a, b in zip(parts, blocks):
-                    near |= a[:, None] == b
+                own, parts = self._blocks(self._simhash(shingles[low:high + n - 1], n))
+                near = np.zeros((len(own), len(likely)), bool)
+                for x, y in zip(parts, blocks[:, likely]):
+                    near |= x[:, None] == y
                 at, item = np.nonzero(near)
+                item = likely[item]
                 close = np.bitwise_count(own[at] ^ prints[item]) <= RADIUS
-                for i, k in zip(at[close].tolist(), item[close].tolist()):
-                    alike = similarity(shingles[low + i:low + i + n], items[k][1])
+                for i, k in zip((low + at[close]).tolist(), item[close].tolist()):
+                    alike = similarity(shingles[i:i + n], items[k][1])
                     if alike >= self.threshold and alike > best.get(k, (0.0, 0))[0]:
-                        best[k] = alike, int(low + i)
-            out += [(items[k][0], alike, at, m) for k, (alike, at) in best.items()]
-        return out
+                        best[k] = alike, i
+        return [(items[k][0], alike, at, m) for k, (alike, at) in best.items()]
 
     def _short_items(self, text: str | None) -> list[tuple[int, float, int, int]]:
         """The first place of each item of fewer than WIDTH words."""
@@ -124,7 +159,7 @@ class Passages:
         """Items with more shingles than the text that are like all of it; ``known`` has the places of its item shingles."""
         if len(known) < self.threshold * (len(shingles) + 1) - 1e-6:
             return []
-        common = np.bincount(np.concatenate([self.owners[self.first[k]:self.first[k + 1]] for k in known]), minlength=len(self.items))
+        common = self.owners.common(known)
         maybe = np.flatnonzero((self.sizes > len(shingles)) & (common >= self.threshold * self.sizes - 1e-6))
         alike = [(self.items[k][0], similarity(shingles, self.items[k][1])) for k in maybe]
         return [x for x in alike if x[1] >= self.threshold]

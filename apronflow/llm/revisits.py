@@ -7,7 +7,8 @@ may carry replace the stored ones.
 
 The as-of join looks within one hour of one URL first.  Per URL and hour only the
 last response goes on to later hours, so a URL that is fetched all day long never
-meets in one task with its whole day or history.  Payloads join last, by record id.
+meets in one task with its whole day or history.  Payloads join last.  The revisits of
+one response are dealt into ``PARTS`` for that, and each part that has any takes a copy.
 
 Records: record_id, record_type ('response' or 'revisit'), url, fetched_at,
 headers (lower-case names), payload.  Each revisit gives one row.  ``state`` is
@@ -21,6 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from apronflow.llm.stages import stored
+
+#: Parts that the revisits of one response are dealt into at most.
+PARTS = 1000
 #: Headers that a not-modified answer may renew.
 RENEWED = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
@@ -71,7 +76,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     placed = same_hour.join(before, ["page", "hour"], "left").withColumn("last", F.coalesce("last", "earlier"))
     lost = slim.filter("record_type = 'revisit' AND (page IS NULL OR fetched_at IS NULL)")
     placed = placed.select("record_id", "url", "fetched_at", "headers", "last").unionByName(
-        lost.select("record_id", "url", "fetched_at", "headers"), allowMissingColumns=True).dropDuplicates(["record_id", "url", "fetched_at"])
+        lost.select("record_id", "url", "fetched_at", "headers"), allowMissingColumns=True)
+    placed = (placed.withColumn("sent", F.array_sort(F.map_entries("headers")))
+              .dropDuplicates(["record_id", "url", "fetched_at", "sent"]).drop("sent"))
     old = F.col("last.headers")
     renewed = F.map_filter("headers", lambda name, _: name.isin(*RENEWED))
     state = F.when(F.col("last").isNull(), "orphan").when(_agree(F.col("headers"), old), "resolved").otherwise("changed")
@@ -79,6 +86,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     rows = placed.withColumn("state", state).select(
         "record_id", "url", "fetched_at", F.when(F.col("state") == "resolved", F.col("last.record_id")).alias("referred_id"),
         "state", F.when(F.col("state") == "resolved", merged).otherwise(F.col("headers")).alias("headers"))
-    payloads = records.filter("record_type = 'response'").select(F.col("record_id").alias("referred_id"), "payload") \
-        .dropDuplicates(["referred_id"])
-    return rows.join(payloads, "referred_id", "left").select(*rows.columns, "payload")
+    # Read twice: for the parts in use and for the rows themselves.
+    rows = stored(rows.withColumn("part", F.pmod(F.xxhash64("record_id"), F.lit(PARTS))), "revisits")
+    payloads = (records.filter("record_type = 'response'").select(F.col("record_id").alias("referred_id"), "payload")
+                .dropDuplicates(["referred_id"])
+                .join(rows.filter("referred_id IS NOT NULL").select("referred_id", "part").distinct(), "referred_id"))
+    return rows.join(payloads, ["referred_id", "part"], "left").select(*[c for c in rows.columns if c != "part"], "payload")

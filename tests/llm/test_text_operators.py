@@ -252,6 +252,16 @@ def test_revisits_refer_to_the_latest_earlier_response(spark):
     assert got[3]["headers"] == {"etag": "1", "date": "d", "server": "s"}
 
 
+def test_repeated_revisits_and_an_empty_archive(spark):
+    rows = [(1, "response", "a.org", 10, {"server": "s"}, "page"), (2, "revisit", "a.org", 20, {"date": "d"}, None),
+            (2, "revisit", "a.org", 20, {"date": "d"}, None), (2, "revisit", "a.org", 20, {"date": "e"}, None)]
+    shape = "record_id long, record_type string, url string, at long, headers map<string,string>, payload string"
+    records = spark.createDataFrame(rows, shape).withColumn("fetched_at", F.timestamp_seconds("at"))
+    got = revisits.resolve_revisits(records)
+    assert sorted((r["headers"]["date"], r["payload"]) for r in got.collect()) == [("d", "page"), ("e", "page")]
+    assert revisits.resolve_revisits(records.limit(0)).count() == 0
+
+
 def test_a_url_fetched_all_day_is_searched_by_the_hour(spark):
     # Made-up fetches: one every ten minutes for two days, a full response now and then.
     full = [i for i in range(288) if i in (5, 6, 100) or i % 90 == 40]

@@ -1,75 +1,64 @@
-"""Nearest other target at the same second, found without all pairs.
+"""Nearest other target at the same instant, found without all pairs.
 
-Targets are bucketed into grid cells; each probe looks at its own and the
-eight neighbouring cells.  A best candidate at distance ``d <= cell`` is
-exact, because every target within ``cell`` of the probe lies in those nine
-cells.  Probes not settled at one cell size move on to a cell eight times as
-large, until the cells exceed the extent of the data (or the distance limit),
-so each level only handles the probes left over by the previous one.
+Targets of an instant are sorted by ``x``.  Each probe looks at its neighbours in
+that order, one step further at a time on both sides, and stops where the difference
+in ``x`` alone exceeds the least distance found, as no later one can be nearer.  All
+probes of an Arrow batch take a step together.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apronflow.functions.instants import in_time_order, whole_instants
+from apronflow.functions.shipping import ship_by_value
+
+STRETCH = 600_000_000    # microseconds dealt together
 
-FIRST_CELL = 150.0
-GROWTH = 8.0
 
+def nearest_places(at: np.ndarray, name: np.ndarray, x: np.ndarray, y: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the row of the same ``at`` and another ``name`` at the least distance under ``limit`` (ties to the
+    least name), or -1, and that distance.  Rows are sorted by ``at`` and ``x``."""
+    found, best = np.full(len(at), -1), np.full(len(at), limit)
+    for side in (1, -1):
+        rows, step = np.arange(len(at)), side
+        while len(rows):
+            rows = rows[(rows + step >= 0) & (rows + step < len(at))]
+            other = rows + step
+            within = (at[other] == at[rows]) & (np.abs(x[other] - x[rows]) <= best[rows])
+            rows, other = rows[within], other[within]
+            dist = np.sqrt((x[rows] - x[other]) ** 2 + (y[rows] - y[other]) ** 2)
+            tie = (dist == best[rows]) & (found[rows] >= 0) & (name[other] < name[found[rows]])
+            nearer = (name[other] != name[rows]) & ((dist < best[rows]) | tie)
+            found[rows[nearer]], best[rows[nearer]] = other[nearer], dist[nearer]
+            step += side
+    return found, best
 
-def _level(probes: DataFrame, targets: DataFrame, cell: float, max_dist: float | None) -> DataFrame:
-    p = probes.select("t", "f_id", "x", "y",
-                      F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                                          for dx in (-1, 0, 1) for dy in (-1, 0, 1)])).alias("_o"))
-    p = p.select("t", "f_id", "x", "y",
-                 (F.floor(F.col("x") / cell) + F.col("_o.dx")).alias("cx"),
-                 (F.floor(F.col("y") / cell) + F.col("_o.dy")).alias("cy"))
-    tg = targets.select("t", F.col("f_id").alias("nearest_f_id"), F.col("x").alias("tx"), F.col("y").alias("ty"),
-                        F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy"))
-    j = p.join(tg, ["t", "cx", "cy"]).filter(F.col("nearest_f_id") != F.col("f_id"))
-    j = j.withColumn("dist", F.sqrt((F.col("x") - F.col("tx")) ** 2 + (F.col("y") - F.col("ty")) ** 2))
-    if max_dist is not None:
-        j = j.filter(F.col("dist") < max_dist)
-    best = j.groupBy("t", "f_id").agg(F.min_by(F.struct("dist", "nearest_f_id"),
-                                               F.struct("dist", "nearest_f_id")).alias("b"))
-    return best.select("t", "f_id", F.col("b.nearest_f_id").alias("nearest_f_id"), F.col("b.dist").alias("dist"))
 
+def _nearest(limit: float):
+    def run(batches):
+        for points in whole_instants(batches, "_at"):
+            points = points.sort_by([("_at", "ascending"), ("x", "ascending")]).combine_chunks()
+            name = pc.rank(points["f_id"].combine_chunks(), tiebreaker="dense").to_numpy()
+            found, dist = nearest_places(*(points["_at"].to_numpy(), name, points["x"].to_numpy(), points["y"].to_numpy()), limit)
+            probes = np.flatnonzero((found >= 0) & pc.not_equal(points["f_id"], "").to_numpy())
+            out = points.select(["t", "f_id"]).take(probes)
+            yield from (out.append_column("nearest_f_id", points["f_id"].take(found[probes]))
+                        .append_column("dist", pa.array(dist[probes])).combine_chunks().to_batches())
+    return run
 
-def nearest_target(positions: DataFrame, max_dist: float | None = None, first_cell: float = FIRST_CELL) -> DataFrame:
+
+def nearest_target(positions: DataFrame, max_dist: float | None = None) -> DataFrame:
     """For each non-blank callsign's report, the nearest other report of the
-    same second (ties to the smallest callsign), strictly within ``max_dist``
+    same instant (ties to the smallest callsign), strictly within ``max_dist``
     when given."""
-    targets = positions.select("t", "f_id", "x", "y") \
-        .filter(F.col("x").isNotNull() & F.col("y").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    probes = targets.filter(F.col("f_id") != "")
-    extent = targets.agg(F.max(F.greatest(F.abs("x"), F.abs("y"))).alias("e")).first()["e"] or 0.0
-    limit = 4.0 * extent + first_cell
-    if max_dist is not None:
-        limit = min(limit, max_dist)
-    n_levels = 1 + max(0, math.ceil(math.log(max(limit, first_cell) / first_cell, GROWTH)))
-    results = []
-    pending = probes
-    cell = first_cell
-    for level in range(n_levels):
-        # Each level is persisted so the next level's leftover probes do not
-        # recompute the earlier grid joins.
-        found = _level(pending, targets, cell, max_dist).persist(StorageLevel.MEMORY_AND_DISK)
-        last = level == n_levels - 1
-        settled = found if last else found.filter(F.col("dist") <= cell)
-        results.append(settled)
-        if last:
-            break
-        pending = pending.join(settled.select("t", "f_id"), ["t", "f_id"], "left_anti") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        if pending.isEmpty():
-            break
-        cell *= GROWTH
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    targets = positions.select("t", "f_id", F.col("x").cast("double"), F.col("y").cast("double"), F.unix_micros("t").alias("_at")).dropna()
+    return in_time_order(targets, "_at", STRETCH).mapInArrow(
+        _nearest(np.inf if max_dist is None else max_dist), "t timestamp, f_id string, nearest_f_id string, dist double")
+
+
+ship_by_value(__name__)

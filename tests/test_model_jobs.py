@@ -1,6 +1,7 @@
 """Searches and backtests against plain versions, on planted training rows."""
 
 import datetime as dt
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -34,6 +35,13 @@ def test_a_stopped_comparison_resumes(spark, tmp_path):
     assert {r["mae"] for r in logged if r["name"] == "a:all"} == {first[0]["mae"]}
 
 
+def test_a_comparison_without_rows_to_score_logs_nothing(spark, tmp_path):
+    training, log = planted_training(spark).filter("dtype = 'TRAIN'"), str(tmp_path / "log")
+    fit = {"a": lambda rows, h_train, features: fit_linear(rows, h_train, 1.0, features=["n_dep", "depgnr"])}
+    [row] = compare_models(training, fit, {"all": None}, log=log).collect()
+    assert (row["status"], row["n"], row["mae"]) == ("ok", 0, None) and not os.path.exists(log)
+
+
 @pytest.fixture(scope="module")
 def flights():
     """flt_sep_id, horizon, dtype, t_predict, t_taxi_end, y, y_hat: predictions too high first, then too low."""

@@ -9,9 +9,10 @@
    branches on.  What stays large after the last level agrees on so many tokens
    that it is taken as one candidate group.
 3. Candidate groups are joined over all trees.  Then full sets decide: every
-   member is compared with its group's first, and each member left over with all
-   members.  Whoever linked to the first is linked already, so this loses no
-   link between components, and no task ever holds a whole group.
+   member is compared with its group's first.  Members left over may resemble
+   any other one, but only one that differs from the first in the same places,
+   so they are compared where rare differences are shared.  This loses no link
+   between components, and no task ever holds a whole group.
 
 Words are runs without ASCII white space, A-Z lower-cased.  A text of fewer than
 ``width`` words has one shingle, its whole sequence.  Null or blank texts have an
@@ -143,6 +144,33 @@ def _resemble(a: Column, b: Column, threshold: float) -> Column:
     return 100 * both >= round(100 * threshold) * (F.size(a) + F.size(b) - both)
 
 
+def _shared_differences(compared: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) that hold every link of members unlike their group's first.
+
+    ``d`` shingles are in only one of a member and the first.  Two sets of n and m
+    shingles link if at most ``k * (n + m)`` are in only one of them, k being
+    (1 - threshold) / (1 + threshold), so they share over half of what they differ by,
+    summed up.  Some difference they share is then among the first ones of either
+    member, in any order; the rarest go first."""
+    more, less = 100 + round(100 * threshold), 100 - round(100 * threshold)
+    loose = compared.filter("NOT linked")
+    there = loose.select("first", F.col("id").alias("b"), F.col("n").alias("m"), F.size("diff").alias("e"),
+                         F.explode("diff").alias("item"))
+    seen = there.groupBy("first", "item").agg(F.count("*").alias("seen"))
+    ranked = (compared.join(loose.select("first").distinct(), "first", "left_semi")
+              .select("first", "id", "name", "n", "n_first", F.size("diff").alias("d"), F.explode("diff").alias("item"))
+              .join(seen, ["first", "item"], "left")
+              .groupBy("first", "id", "name", "n", "n_first", "d")
+              .agg(F.sort_array(F.collect_set(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "item"))).alias("items"))
+              .select("first", F.col("id").alias("a"), "n", "n_first", "d", F.posexplode("items").alias("rank", "x"))
+              .filter((F.col("x.seen") > 0) & (more * (2 * F.col("rank") - F.col("d")) < less * (F.col("n") - F.col("n_first"))))
+              .select("first", "a", "n", "d", "rank", F.col("x.item").alias("item")))
+    return (ranked.join(there, ["first", "item"])
+            .filter((F.col("a") != F.col("b"))
+                    & (more * (2 * F.col("rank") - F.col("d") + F.col("e")) <= less * (F.col("n") + F.col("m"))))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every row."""
     sets = stored(shingle_sets(docs, width), "signatures")
@@ -152,18 +180,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     # The sets of candidates only, read again from their texts.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         groups.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    members = stored(shingle_sets(texts, width, with_sets=True).select(F.col("doc_id").alias("id"), F.col("items").alias("own"))
+    members = stored(shingle_sets(texts, width, with_sets=True).select(F.col("doc_id").alias("id"), "name", F.col("items").alias("own"))
                      .join(groups, "id"), "members")
-    firsts = members.filter("id = root").select("root", F.col("own").alias("other"))
-    compared = members.filter("id <> root").join(firsts, "root").select(
-        "id", "root", _resemble(F.col("own"), F.col("other"), threshold).alias("linked"))
-    compared = stored(compared, "compared")
-    rest = members.join(compared.filter("NOT linked").select("id"), "id", "left_semi").select(
-        F.col("id").alias("b"), "root", F.col("own").alias("other"))
+    firsts = members.filter("id = root").select("root", F.col("name").alias("first"), F.col("own").alias("other"))
+    compared = stored(members.filter("id <> root").join(firsts, "root").select(
+        "id", "name", "root", "first", F.size("own").alias("n"), F.size("other").alias("n_first"),
+        _resemble(F.col("own"), F.col("other"), threshold).alias("linked"),
+        F.concat(F.array_except("own", "other"), F.array_except("other", "own")).alias("diff")), "compared")
+    pairs = stored(_shared_differences(compared, threshold), "pairs")
+    own, other = members.select(F.col("id").alias("a"), "own"), members.select(F.col("id").alias("b"), F.col("own").alias("other"))
     links = (compared.filter("linked").select(F.col("id").alias("a"), F.col("root").alias("b"))
-             .unionByName(members.join(rest, "root").filter(
-                 (F.col("id") != F.col("b")) & _resemble(F.col("own"), F.col("other"), threshold))
-                 .select(F.col("id").alias("a"), "b")))
+             .unionByName(pairs.join(own, "a").join(other, "b").filter(_resemble(F.col("own"), F.col("other"), threshold))
+                          .select("a", "b")))
     roots = components(links)
     named = classes.join(roots, "id", "left").select("name", F.coalesce("root", "id").alias("component"))
     return (sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("name")).alias("name"))

@@ -142,6 +142,26 @@ def test_a_large_group_of_different_near_copies_is_one_component(spark):
         (0, len(rows) - 1), (1000, 1)}
 
 
+def test_members_unlike_their_first_are_compared_with_few_others(spark):
+    rng, new = random.Random(4), iter(range(1000, 10**6))
+
+    def edited(items, n):
+        gone = set(rng.sample(sorted(items), n))
+        return (items - gone) | {next(new) for _ in gone}
+
+    base = set(range(400))
+    sets = [base] + [edited(base, rng.choice((20, 43, 44, 45, 46, 80))) for _ in range(250)]
+    sets += [edited(s, rng.choice((5, 30, 44))) for s in sets[1:60]]
+    alike = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    rows = [(i, bytes([i % 256, i // 256]), b"first", len(s), 400, alike(s, base), list(s ^ base)) for i, s in enumerate(sets) if i]
+    loose = {r[0] for r in rows if not r[5]}
+    want = {(a, b) for b in range(1, len(sets)) for a in range(1, b) if {a, b} & loose and alike(sets[a], sets[b])}
+    got = {(r["a"], r["b"]) for r in near_duplicates._shared_differences(spark.createDataFrame(
+        rows, "id long, name binary, first binary, n int, n_first int, linked boolean, diff array<long>"), 0.8).collect()}
+    assert len(want) > 40 and want <= got
+    assert 20 * len(got) < len(loose) * len(sets)
+
+
 def test_benchmark_passages_are_found_within_texts(spark):
     items = [(0, prose(20, 40)), (1, prose(21, 12)), (2, "only three words"), (3, None), (4, "")]
     rows = [(0, prose(22, 300) + " " + items[0][1].upper() + " " + prose(23, 50)), (1, changed(items[0][1], 1)),

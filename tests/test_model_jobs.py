@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 from collections import defaultdict
 
 import numpy as np
@@ -42,6 +43,18 @@ def test_a_comparison_without_rows_to_score_logs_nothing(spark, tmp_path):
     assert (row["status"], row["n"], row["mae"]) == ("ok", 0, None) and not os.path.exists(log)
 
 
+def test_candidates_are_fitted_at_once(spark, tmp_path):
+    training, log, both = planted_training(spark).cache(), str(tmp_path / "log"), threading.Barrier(2, timeout=60)
+
+    def fit(rows, h_train, features):
+        both.wait()  # fails unless the other candidate has started too
+        return fit_linear(rows, h_train, 1.0, features=["n_dep", "depgnr"])
+
+    found = compare_models(training, {"a": fit, "b": fit}, {"all": None}, log=log, parallelism=2).collect()
+    assert [(r["estimator"], r["status"]) for r in found] == [("a", "ok"), ("b", "ok")]
+    assert sorted(r["name"] for r in read_eval_log(spark, log).collect()) == ["a:all", "b:all"]
+
+
 @pytest.fixture(scope="module")
 def flights():
     """flt_sep_id, horizon, dtype, t_predict, t_taxi_end, y, y_hat: predictions too high first, then too low."""

@@ -141,3 +141,14 @@ def test_feedback_search_without_validation_rows_has_one_row(spark):
     rows = spark.createDataFrame([], "flt_sep_id string, horizon int, dtype string, t_predict timestamp, "
                                      "t_taxi_end timestamp, y int, y_hat double")
     assert tune_feedback(rows).count() == 1
+
+
+def test_count_regression_takes_more_features_than_pairs_of_them_would_allow(spark):
+    from apronflow.models.regression import fit_glm
+    n = 4200
+    rows = spark.range(2 * n).select(
+        F.concat(F.lit("f"), "id").alias("flt_sep_id"), F.lit(30).alias("horizon"),
+        F.when(F.col("id") < n, "TRAIN").otherwise("TEST").alias("dtype"), (300 + F.col("id") % n % 7 * 50).cast("int").alias("t_taxi"),
+        F.concat(F.lit("type"), F.col("id") % n).alias("actype"))
+    found = fit_glm(rows, features=["actype"])
+    assert found.count() == n and found.agg(F.max(F.abs(F.col("y_hat") - F.col("y")))).first()[0] < 5
